@@ -27,10 +27,13 @@ SESSION_SETTINGS = {
 
 def build_session(app_name: str = "lumicat", master: str | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+    """Create (or reuse) a session with the library's settings. A local
+    session also gets a driver heap sized for its in-process executors."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

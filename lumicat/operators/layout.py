@@ -151,3 +151,99 @@ def unindexed_preferred_files(store: DataFrame, file_paths: DataFrame,
                                        F.first("checksum").alias("checksum"))
     return best.join(file_paths.select("path"), "path", "left_anti") \
         .select("path", "rank", "checksum")
+
+
+# DuckDB statements of the same results, for target '/vol/library' and
+# as_of 2026-01-10; tests compare the operators with them.
+_DATED_SQL = ("'/vol/library/' || year(coalesce(f.timestamp, TIMESTAMP '2026-01-10'))::VARCHAR || '/' "
+              "|| lpad(month(coalesce(f.timestamp, TIMESTAMP '2026-01-10'))::VARCHAR, 2, '0') || '/' "
+              "|| regexp_extract(f.canonical_path, '([^/]*)$', 1)")
+
+DATED_PATH_SQL = f"SELECT f.checksum, {_DATED_SQL} AS dated_path FROM catalog_files f"
+
+DESTINATION_CONFLICTS_SQL = f"""
+SELECT dated_path, count(*)::BIGINT AS contents, list(checksum ORDER BY checksum) AS checksums
+FROM ({DATED_PATH_SQL}) GROUP BY dated_path HAVING count(*) >= 2"""
+
+_PREFERRED_BODY_SQL = """
+d AS (SELECT rank, regexp_replace(dir, '/+$', '') AS dir FROM preferred_dirs),
+m AS (SELECT s.checksum, d.rank, s.path FROM store s JOIN d ON starts_with(s.path, d.dir || '/')
+      WHERE s.kind = 'file' AND s.checksum IN (SELECT checksum FROM catalog_files)),
+pm AS (SELECT checksum, rank, min(path) AS preferred_path FROM m
+       WHERE (checksum, rank) IN (SELECT (checksum, min(rank)) FROM m GROUP BY checksum)
+       GROUP BY checksum, rank)"""
+
+
+def _store_sql() -> str:
+    from lumicat.operators.store import _BUILD_STORE_BODY_SQL
+    return _BUILD_STORE_BODY_SQL
+
+
+PREFERRED_MATCH_SQL = f"WITH {_store_sql()},{_PREFERRED_BODY_SQL}\nSELECT * FROM pm"
+
+_RESOLVE_BODY_SQL = f"""{_PREFERRED_BODY_SQL},
+p AS (SELECT f.checksum, f.timestamp, f.canonical_path AS cur,
+             coalesce(pm.preferred_path, {_DATED_SQL}) AS wanted,
+             pm.preferred_path IS NOT NULL AS is_pref
+      FROM catalog_files f LEFT JOIN pm USING (checksum)),
+w AS (SELECT *, row_number() OVER (PARTITION BY wanted
+                                   ORDER BY is_pref DESC, (wanted = cur) DESC, checksum) AS rn FROM p),
+parts AS (SELECT checksum, wanted,
+                 regexp_extract(regexp_extract(wanted, '([^/]*)$', 1), '^.+(\\.[^.]*)$', 1) AS sfx
+          FROM w WHERE rn > 1),
+l12 AS (SELECT checksum, wanted, sfx,
+               left(wanted, length(wanted) - length(sfx)) || '-' || left(checksum, 12) || sfx AS cand
+        FROM parts),
+ok12 AS (SELECT checksum, cand FROM l12
+         WHERE cand NOT IN (SELECT wanted FROM w WHERE rn = 1)
+           AND cand IN (SELECT cand FROM l12 GROUP BY cand HAVING count(*) = 1)),
+l16 AS (SELECT checksum, wanted, sfx,
+               left(wanted, length(wanted) - length(sfx)) || '-' || left(checksum, 16) || sfx AS cand
+        FROM parts WHERE checksum NOT IN (SELECT checksum FROM ok12)),
+ok16 AS (SELECT checksum, cand FROM l16
+         WHERE cand NOT IN (SELECT wanted FROM w WHERE rn = 1) AND cand NOT IN (SELECT cand FROM ok12)
+           AND cand IN (SELECT cand FROM l16 GROUP BY cand HAVING count(*) = 1)),
+l64 AS (SELECT checksum, left(wanted, length(wanted) - length(sfx)) || '-' || checksum || sfx AS cand
+        FROM parts WHERE checksum NOT IN (SELECT checksum FROM ok12 UNION ALL SELECT checksum FROM ok16)),
+resolved AS (
+  SELECT p.checksum, p.timestamp,
+         coalesce((SELECT wanted FROM w WHERE w.checksum = p.checksum AND rn = 1),
+                  (SELECT cand FROM ok12 WHERE ok12.checksum = p.checksum),
+                  (SELECT cand FROM ok16 WHERE ok16.checksum = p.checksum),
+                  (SELECT cand FROM l64 WHERE l64.checksum = p.checksum)) AS canonical_path
+  FROM p)"""
+
+RESOLVE_DESTINATIONS_SQL = f"WITH {_store_sql()},{_RESOLVE_BODY_SQL}\nSELECT * FROM resolved"
+
+CANONICAL_UNIQUENESS_CHECK_SQL = f"""WITH {_store_sql()},{_RESOLVE_BODY_SQL}
+SELECT canonical_path, count(*)::BIGINT AS contents FROM resolved GROUP BY 1 HAVING count(*) >= 2"""
+
+
+def best_copy_sql(contents: str) -> str:
+    """Body ranking stored copies for the contents CTE named ``contents``
+    (checksum, c); defines ``best`` (checksum, path, c)."""
+    return f"""
+cand AS (SELECT s.checksum, s.path, k.c,
+                CASE WHEN s.path = k.c THEN 0
+                     WHEN EXISTS (SELECT 1 FROM catalog_paths r WHERE r.checksum = s.checksum
+                                  AND r.path = s.path AND NOT r.is_symlink) THEN 1 ELSE 2 END AS tier
+         FROM store s JOIN {contents} k ON k.checksum = s.checksum
+         WHERE s.kind = 'file' AND s.checksum IS NOT NULL),
+best AS (SELECT checksum, arg_min(path, (tier, path)) AS path, any_value(c) AS c
+         FROM cand GROUP BY checksum)"""
+
+
+PICK_SURVIVOR_SQL = f"""WITH {_store_sql()},{_RESOLVE_BODY_SQL},
+k AS (SELECT checksum, canonical_path AS c FROM resolved),{best_copy_sql('k')}
+SELECT checksum, path AS survivor, path = c AS at_canonical FROM best"""
+
+PICK_RESTORE_SOURCE_SQL = f"""WITH {_store_sql()},
+k AS (SELECT checksum, canonical_path AS c FROM catalog_files),{best_copy_sql('k')}
+SELECT checksum, path AS source FROM best"""
+
+UNINDEXED_PREFERRED_FILES_SQL = f"""WITH {_store_sql()},
+d AS (SELECT rank, regexp_replace(dir, '/+$', '') AS dir FROM preferred_dirs)
+SELECT s.path, min(d.rank) AS rank, any_value(s.checksum) AS checksum
+FROM store s JOIN d ON starts_with(s.path, d.dir || '/')
+WHERE s.kind = 'file' AND s.path NOT IN (SELECT path FROM catalog_paths)
+GROUP BY s.path"""

@@ -144,9 +144,9 @@ def follow_links(store: DataFrame) -> DataFrame:
     ended = walked.filter(F.col("status").isNotNull())
     looping = walked.filter(F.col("status").isNull())
     if not looping.isEmpty():
-        on_cycle = looping.select(F.col("cur").alias("path")).distinct()
+        on_cycle = cut_lineage(looping.select(F.col("cur").alias("path")).distinct())
         cycle_links = links.join(on_cycle, "path", "left_semi")
-        lengths = cut_lineage(_cycle_lengths(cycle_links, n_links))
+        lengths = cut_lineage(_cycle_lengths(cycle_links, on_cycle.count()))
         # Tails: walk again with cycle nodes as chain ends.
         tail_links = links.join(looping.select("path"), "path", "left_semi") \
             .join(on_cycle, "path", "left_anti")
@@ -356,11 +356,11 @@ WITH m AS (
          'mov','mp4','avi','mkv','wmv','flv','m4v','3gp','webm')
     AND content IS NOT NULL),
 r AS (SELECT * FROM m WHERE scan_id = (SELECT max(scan_id) FROM m m2 WHERE m2.path = m.path)),
-f AS (SELECT resolved_path AS path, 'file' AS kind, NULL::VARCHAR AS link_target,
-             arg_max(sha256(content), listed_at) AS checksum,
-             arg_max(octet_length(content), listed_at)::BIGINT AS size_bytes,
-             arg_max(mtime, listed_at) AS mtime
-      FROM r GROUP BY resolved_path),
+f AS (SELECT path, 'file' AS kind, NULL::VARCHAR AS link_target, x.c AS checksum,
+             x.n::BIGINT AS size_bytes, x.m AS mtime
+      FROM (SELECT resolved_path AS path,
+                   arg_max({'c': sha256(content), 'n': octet_length(content), 'm': mtime}, listed_at) AS x
+            FROM r GROUP BY resolved_path)),
 l AS (SELECT path, 'link' AS kind, arg_max(resolved_path, listed_at) AS link_target,
              NULL::VARCHAR AS checksum, NULL::BIGINT AS size_bytes, NULL::TIMESTAMP AS mtime
       FROM r WHERE path <> resolved_path AND path NOT IN (SELECT path FROM f) GROUP BY path)

@@ -81,3 +81,52 @@ def plan_deduplicate(files: DataFrame, file_paths: DataFrame, store: DataFrame,
     contents = files.join(groups, "checksum", "left_semi").select(
         "checksum", F.col("canonical_path").alias("c"))
     return _layout_plan(contents, file_paths, store, states)
+
+
+def _layout_plan_sql(contents_body: str) -> str:
+    """DuckDB statement of a layout plan; ``contents_body`` defines the CTE
+    ``k`` (checksum, c) of the contents to plan."""
+    from lumicat.operators.layout import best_copy_sql
+    from lumicat.operators.store import _BUILD_STORE_BODY_SQL, _CHAINS_BODY_SQL
+    return f"""WITH RECURSIVE {_BUILD_STORE_BODY_SQL},{_CHAINS_BODY_SQL},{contents_body},
+{best_copy_sql('k')},
+st AS (SELECT p.path,
+              CASE WHEN x.kind = 'file' THEN 'file'
+                   WHEN x.kind = 'link' AND c.status = 'file' THEN 'link'
+                   WHEN x.kind = 'link' THEN 'dangling' ELSE 'missing' END AS state,
+              CASE WHEN x.kind = 'file' THEN x.checksum END AS stored_checksum
+       FROM (SELECT DISTINCT path FROM catalog_paths) p
+       LEFT JOIN store x ON x.path = p.path LEFT JOIN chains c ON c.path = p.path),
+head AS (SELECT k.checksum, 0 AS seq,
+                CASE WHEN b.path IS NULL THEN 'skip' WHEN b.path = k.c THEN 'keep' ELSE 'move' END AS action,
+                CASE WHEN b.path IS NULL THEN NULL WHEN b.path = k.c THEN k.c ELSE b.path END AS src,
+                k.c AS dst, CASE WHEN b.path IS NULL THEN 'no_source' END AS reason
+         FROM k LEFT JOIN best b USING (checksum)),
+oth AS (SELECT DISTINCT r.checksum, r.path, b.c,
+               CASE WHEN st.state = 'file' AND st.stored_checksum = r.checksum THEN 'link'
+                    WHEN st.state = 'file' THEN 'skip'
+                    WHEN st.state IN ('link', 'dangling') THEN 'relink' ELSE 'skip' END AS action,
+               CASE WHEN st.state = 'file' AND st.stored_checksum = r.checksum THEN NULL
+                    WHEN st.state = 'file' THEN 'changed'
+                    WHEN st.state IN ('link', 'dangling') THEN NULL ELSE 'missing' END AS reason
+        FROM catalog_paths r JOIN best b ON b.checksum = r.checksum
+        LEFT JOIN st ON st.path = r.path
+        WHERE NOT r.is_symlink AND r.path <> b.path AND r.path <> b.c)
+SELECT checksum, seq::INTEGER AS seq, action, src, dst, reason FROM head
+UNION ALL
+SELECT checksum, (row_number() OVER (PARTITION BY checksum ORDER BY path))::INTEGER AS seq, action,
+       CASE WHEN action IN ('link', 'relink') THEN c END AS src, path AS dst, reason
+FROM oth"""
+
+
+def _organize_contents_sql() -> str:
+    from lumicat.operators.layout import _RESOLVE_BODY_SQL
+    return f"{_RESOLVE_BODY_SQL},\nk AS (SELECT checksum, canonical_path AS c FROM resolved)"
+
+
+PLAN_ORGANIZE_SQL = _layout_plan_sql(_organize_contents_sql())
+
+PLAN_DEDUPLICATE_SQL = _layout_plan_sql("""
+k AS (SELECT checksum, canonical_path AS c FROM catalog_files
+      WHERE checksum IN (SELECT checksum FROM catalog_paths WHERE NOT is_symlink
+                         GROUP BY checksum HAVING count(*) > 1))""")

@@ -66,3 +66,46 @@ def plan_recovery(files: DataFrame, file_paths: DataFrame, store: DataFrame,
     reverts = _revert_rows(files, file_paths, store, states, sources).withColumn("phase", F.lit(1))
     rows = relinks.unionByName(reverts)
     return number_within(rows, ["checksum"], ["phase", "dst"]).select(*PLAN_COLUMNS)
+
+
+def _revert_sql(with_relinks: bool) -> str:
+    from lumicat.operators.layout import best_copy_sql
+    from lumicat.operators.store import _BUILD_STORE_BODY_SQL, _CHAINS_BODY_SQL
+    relinks = """
+rl AS (SELECT DISTINCT r.checksum, 'relink' AS action, b.path AS src, r.path AS dst,
+              NULL::VARCHAR AS reason, 0 AS phase
+       FROM catalog_paths r JOIN best b ON b.checksum = r.checksum JOIN st ON st.path = r.path
+       WHERE r.is_symlink AND st.state IN ('missing', 'dangling')),""" if with_relinks else """
+rl AS (SELECT NULL::VARCHAR AS checksum, NULL::VARCHAR AS action, NULL::VARCHAR AS src,
+              NULL::VARCHAR AS dst, NULL::VARCHAR AS reason, 0 AS phase WHERE false),"""
+    return f"""WITH RECURSIVE {_BUILD_STORE_BODY_SQL},{_CHAINS_BODY_SQL},
+k AS (SELECT checksum, canonical_path AS c FROM catalog_files),{best_copy_sql('k')},
+st AS (SELECT p.path,
+              CASE WHEN x.kind = 'file' THEN 'file'
+                   WHEN x.kind = 'link' AND c.status = 'file' THEN 'link'
+                   WHEN x.kind = 'link' THEN 'dangling' ELSE 'missing' END AS state,
+              CASE WHEN x.kind = 'file' THEN x.checksum END AS stored_checksum
+       FROM (SELECT DISTINCT path FROM catalog_paths) p
+       LEFT JOIN store x ON x.path = p.path LEFT JOIN chains c ON c.path = p.path),{relinks}
+rv AS (SELECT DISTINCT r.checksum,
+              CASE WHEN b.path IS NULL THEN 'skip'
+                   WHEN r.path = b.path OR (st.state = 'file' AND st.stored_checksum = r.checksum) THEN 'keep'
+                   WHEN st.state = 'file' THEN 'skip' ELSE 'copy' END AS action,
+              CASE WHEN b.path IS NULL THEN NULL
+                   WHEN r.path = b.path OR (st.state = 'file' AND st.stored_checksum = r.checksum) THEN r.path
+                   WHEN st.state = 'file' THEN NULL ELSE b.path END AS src,
+              r.path AS dst,
+              CASE WHEN b.path IS NULL THEN 'no_source'
+                   WHEN r.path = b.path OR (st.state = 'file' AND st.stored_checksum = r.checksum) THEN NULL
+                   WHEN st.state = 'file' THEN 'changed' END AS reason,
+              1 AS phase
+       FROM catalog_paths r JOIN catalog_files f ON f.checksum = r.checksum
+       LEFT JOIN best b ON b.checksum = r.checksum LEFT JOIN st ON st.path = r.path),
+allr AS (SELECT * FROM rl UNION ALL SELECT * FROM rv)
+SELECT checksum, (row_number() OVER (PARTITION BY checksum ORDER BY phase, dst) - 1)::INTEGER AS seq,
+       action, src, dst, reason
+FROM allr"""
+
+
+PLAN_REVERT_SQL = _revert_sql(False)
+PLAN_RECOVERY_SQL = _revert_sql(True)

@@ -153,7 +153,8 @@ def catalog_integrity(files: DataFrame, file_paths: DataFrame) -> DataFrame:
 # own names; tests compare the operators with them.
 _MEDIA_BATCH_SQL = f"""
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path ORDER BY root_rank, path) AS rn
+  SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path
+                           ORDER BY root_rank, path, content IS NULL) AS rn
   FROM media_objects WHERE {MEDIA_FILTER_SQL}),
 batch AS (
   SELECT DISTINCT sha256(content) AS checksum, resolved_path

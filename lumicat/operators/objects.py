@@ -25,14 +25,16 @@ def filter_media(objects: DataFrame) -> DataFrame:
 
 def distinct_objects(media: DataFrame) -> DataFrame:
     """One row per ``(scan_id, resolved_path)``: the one with the smallest
-    ``(root_rank, path)``, so overlapping roots and links count once.
+    ``(root_rank, path)``, so overlapping roots and links count once. Among
+    repeated listings of that row a readable one is preferred.
 
     A grouped ``min_by`` (not a window) lets each map task drop its own
     repeats before the shuffle.
     """
     cols = [c for c in OBJECT_COLUMNS if c not in ("scan_id", "resolved_path")]
     picked = media.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*cols), F.struct("root_rank", "path")).alias("row"))
+        F.min_by(F.struct(*cols), F.struct("root_rank", "path",
+                                           F.col("content").isNull().alias("unread"))).alias("row"))
     return picked.select(*[F.col(c) if c in ("scan_id", "resolved_path") else F.col("row." + c)
                            for c in OBJECT_COLUMNS])
 
@@ -116,6 +118,7 @@ def index_batch(objects: DataFrame) -> DataFrame:
     keep = ["root_rank", "path", "size_bytes", "mtime", "listed_at",
             "checksum", "content_bytes", "captured_at"]
     picked = dated.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*keep), F.struct("root_rank", "path")).alias("row"))
+        F.min_by(F.struct(*keep), F.struct("root_rank", "path",
+                                           F.col("checksum").isNull().alias("unread"))).alias("row"))
     return (picked.select("scan_id", "resolved_path", *[F.col("row." + c).alias(c) for c in keep])
             .filter(F.col("checksum").isNotNull()))

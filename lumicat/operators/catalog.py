@@ -154,7 +154,8 @@ def catalog_integrity(files: DataFrame, file_paths: DataFrame) -> DataFrame:
 _MEDIA_BATCH_SQL = f"""
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path
-                           ORDER BY root_rank, path, content IS NULL) AS rn
+                           ORDER BY root_rank, path, content IS NULL, mtime IS NULL, mtime,
+                                    size_bytes, listed_at) AS rn
   FROM media_objects WHERE {MEDIA_FILTER_SQL}),
 batch AS (
   SELECT DISTINCT sha256(content) AS checksum, resolved_path

@@ -18,6 +18,16 @@ OBJECT_COLUMNS = ["scan_id", "root_rank", "path", "resolved_path",
                   "size_bytes", "mtime", "listed_at", "content"]
 
 
+def pick_order(unreadable) -> "F.Column":
+    """Order of the rows competing for one ``(scan_id, resolved_path)``: the
+    smallest ``(root_rank, path)`` wins. Repeated listings of that row are
+    told apart by preferring a readable one, then one with a known mtime,
+    then the earliest mtime, smallest size and earliest listing, so the pick
+    never depends on partitioning."""
+    return F.struct("root_rank", "path", unreadable.alias("unread"),
+                    F.col("mtime").isNull().alias("no_mtime"), "mtime", "size_bytes", "listed_at")
+
+
 def filter_media(objects: DataFrame) -> DataFrame:
     """Rows whose path ends in a supported media extension, repeats kept."""
     return objects.filter(is_media(F.col("path")))
@@ -33,8 +43,7 @@ def distinct_objects(media: DataFrame) -> DataFrame:
     """
     cols = [c for c in OBJECT_COLUMNS if c not in ("scan_id", "resolved_path")]
     picked = media.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*cols), F.struct("root_rank", "path",
-                                           F.col("content").isNull().alias("unread"))).alias("row"))
+        F.min_by(F.struct(*cols), pick_order(F.col("content").isNull())).alias("row"))
     return picked.select(*[F.col(c) if c in ("scan_id", "resolved_path") else F.col("row." + c)
                            for c in OBJECT_COLUMNS])
 
@@ -118,7 +127,6 @@ def index_batch(objects: DataFrame) -> DataFrame:
     keep = ["root_rank", "path", "size_bytes", "mtime", "listed_at",
             "checksum", "content_bytes", "captured_at"]
     picked = dated.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*keep), F.struct("root_rank", "path",
-                                           F.col("checksum").isNull().alias("unread"))).alias("row"))
+        F.min_by(F.struct(*keep), pick_order(F.col("checksum").isNull())).alias("row"))
     return (picked.select("scan_id", "resolved_path", *[F.col("row." + c).alias(c) for c in keep])
             .filter(F.col("checksum").isNotNull()))

@@ -8,7 +8,7 @@ from lumicat import schemas
 from lumicat.functions.media import is_media
 from lumicat.jobs.snapshots import exists, latest_snapshot, new_snapshot_folder, publish
 from lumicat.operators.catalog import record_paths, upsert_files
-from lumicat.operators.objects import annotate_objects, filter_media
+from lumicat.operators.objects import annotate_objects, filter_media, pick_order
 
 LOG_COLUMNS = ["scan_id", "resolved_path", "root_rank", "path", "size_bytes", "mtime",
                "listed_at", "checksum", "content_bytes", "captured_at"]
@@ -52,8 +52,7 @@ def catalog_from_log(log: DataFrame, files: DataFrame, file_paths: DataFrame
     """The catalog after every logged row: the same merge as batch indexing,
     over the rows logged so far, so arrival order never matters."""
     picked = log.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*LOG_COLUMNS[2:]),
-                 F.struct("root_rank", "path", F.col("checksum").isNull().alias("unread"))).alias("r"))
+        F.min_by(F.struct(*LOG_COLUMNS[2:]), pick_order(F.col("checksum").isNull())).alias("r"))
     batch = picked.select("scan_id", "resolved_path", "r.*").filter(F.col("checksum").isNotNull())
     errors = (log.filter(F.col("checksum").isNull()).select("scan_id", "root_rank", "path").distinct()
               .select("scan_id", "root_rank", "path", F.lit("read").alias("stage"),

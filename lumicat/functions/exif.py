@@ -194,4 +194,6 @@ def may_hold_exif(content: Column) -> Column:
 
 def exif_dates(content: Column) -> Column:
     """Struct of the EXIF ``exif_original`` and ``exif_datetime`` strings."""
+    from lumicat.session import ship_package
+    ship_package()
     return _exif_dates(F.when(may_hold_exif(content), content))

@@ -14,5 +14,7 @@ def _nfc(values: pd.Series) -> pd.Series:
 def nfc(text: Column) -> Column:
     """NFC form of ``text``. Pure-ASCII strings are already in NFC, so only
     the others cross into Python."""
+    from lumicat.session import ship_package
+    ship_package()
     needs_python = F.when(~text.rlike(r"^[\x00-\x7F]*$"), text)
     return F.coalesce(_nfc(needs_python), text)

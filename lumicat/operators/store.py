@@ -80,7 +80,7 @@ def _rounds_for(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 1))) + 1)
 
 
-def _walk(links: DataFrame, kinds: DataFrame, n_links: int) -> DataFrame:
+def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
     """Pointer-double every link to the end of its chain.
 
     ``links``: (path, link_target); ``kinds``: (path, kind) of every path, in
@@ -88,6 +88,10 @@ def _walk(links: DataFrame, kinds: DataFrame, n_links: int) -> DataFrame:
     status) where status is 'file' or 'missing_target' for ended chains and
     null for chains that never end (loops); for a loop, ``cur`` is a path on
     its cycle.
+
+    Past its first hop a chain only passes links that point at links, so the
+    number of those bounds every chain that ends; after enough doublings to
+    cover it, whatever is still open is a loop.
     """
     k = kinds.select(F.col("path").alias("k_path"), F.col("kind").alias("k_kind"))
     state = (links.join(k, links["link_target"] == k["k_path"], "left")
@@ -98,18 +102,20 @@ def _walk(links: DataFrame, kinds: DataFrame, n_links: int) -> DataFrame:
                       .when(F.col("k_kind") == "link", F.lit(None).cast("string"))
                       .otherwise(F.col("k_kind")).alias("status")))
     state = cut_lineage(state)
-    for _ in range(_rounds_for(n_links)):
-        pending = state.filter(F.col("status").isNull())
-        if pending.isEmpty():
-            break
+    pending = state.filter(F.col("status").isNull()).count()
+    rounds = _rounds_for(pending + 1)
+    while pending and rounds:
+        rounds -= 1
+        open_ = state.filter(F.col("status").isNull())
         done = state.filter(F.col("status").isNotNull())
         b = state.select(F.col("path").alias("b_path"), F.col("cur").alias("b_cur"),
                          F.col("hops").alias("b_hops"), F.col("status").alias("b_status"))
-        step = (pending.join(b, pending["cur"] == b["b_path"], "inner")
+        step = (open_.join(b, open_["cur"] == b["b_path"], "inner")
                 .select("path", F.col("b_cur").alias("cur"),
                         (F.col("hops") + F.col("b_hops")).alias("hops"),
                         F.col("b_status").alias("status")))
         state = cut_lineage(done.unionByName(step))
+        pending = state.filter(F.col("status").isNull()).count()
     return state
 
 
@@ -139,8 +145,7 @@ def follow_links(store: DataFrame) -> DataFrame:
     """
     nodes = store.select("path", "kind", "link_target")
     links = nodes.filter(F.col("kind") == "link").select("path", "link_target")
-    n_links = links.count()
-    walked = _walk(links, nodes.select("path", "kind"), n_links)
+    walked = _walk(links, nodes.select("path", "kind"))
     ended = walked.filter(F.col("status").isNotNull())
     looping = walked.filter(F.col("status").isNull())
     if not looping.isEmpty():
@@ -153,7 +158,7 @@ def follow_links(store: DataFrame) -> DataFrame:
         tail_kinds = (nodes.join(on_cycle, "path", "left_anti")
                       .unionByName(on_cycle.select("path", F.lit("cycle").alias("kind"),
                                                    F.lit(None).cast("string").alias("link_target"))))
-        tails = _walk(tail_links, tail_kinds.select("path", "kind"), n_links)
+        tails = _walk(tail_links, tail_kinds.select("path", "kind"))
         tails = (tails.join(lengths.withColumnRenamed("path", "cur"), "cur")
                  .select("path", (F.col("hops") + F.col("cycle_len")).alias("hops")))
         loops = tails.unionByName(lengths.select("path", F.col("cycle_len").alias("hops")))

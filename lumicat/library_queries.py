@@ -426,6 +426,20 @@ def storage_growth_by_month(spark, folder):
     return insights.storage_growth_by_month(_store(_t(spark, folder)))
 
 
+def duplicate_bytes_by_extension(spark, folder):
+    return insights.duplicate_bytes_by_extension(_store(_t(spark, folder)))
+
+
+def orphan_store_files(spark, folder):
+    t = _t(spark, folder)
+    return insights.orphan_store_files(_store(t), t.catalog_files, t.scans)
+
+
+def plan_summary(spark, folder):
+    state, plan = _organize_inputs(_t(spark, folder))
+    return insights.plan_summary(plan, state.store)
+
+
 def approx_distinct_contents(spark, folder):
     return insights.approx_distinct_contents(_t(spark, folder).media_objects)
 

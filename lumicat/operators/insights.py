@@ -343,3 +343,55 @@ sized AS (SELECT x.checksum, x.first, max(f.size_bytes) AS size
 SELECT strftime(first, '%Y-%m') AS month, count(*)::BIGINT AS new_contents,
        coalesce(sum(size), 0)::BIGINT AS new_bytes
 FROM sized GROUP BY 1""")
+
+
+def duplicate_bytes_by_extension(store: DataFrame) -> DataFrame:
+    """Per lower-cased suffix of stored files with known bytes: files, and how
+    many of them (and how many bytes) are redundant copies, a copy being
+    redundant when a file with the same bytes has a smaller path."""
+    files = stored_files(store).select("path", "checksum", "size_bytes")
+    first = files.groupBy("checksum").agg(F.min("path").alias("first_path"))
+    rows = files.join(first, "checksum").select(
+        suffix(F.col("path")).alias("ext"), "size_bytes",
+        (F.col("path") != F.col("first_path")).alias("redundant"))
+    return rows.groupBy("ext").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("redundant").cast("long").alias("redundant_files"),
+        F.coalesce(F.sum(F.when(F.col("redundant"), F.col("size_bytes"))), F.lit(0))
+        .cast("long").alias("redundant_bytes"))
+
+
+def orphan_store_files(store: DataFrame, files: DataFrame, scans: DataFrame) -> DataFrame:
+    """Stored files under a scanned root whose bytes are known but belong to
+    no catalog content: media the catalog has never indexed."""
+    owned = files_by_root(store, scans)
+    return (owned.join(files.select("checksum"), "checksum", "left_anti")
+            .select("path", "root", "checksum", "size_bytes"))
+
+
+def plan_summary(plan: DataFrame, store: DataFrame) -> DataFrame:
+    """Per action and reason of a plan: rows, bytes that move or are copied
+    (the source file's size), and bytes freed where a link replaces a file."""
+    sizes = store.filter(F.col("kind") == "file").select("path", "size_bytes")
+    src = sizes.select(F.col("path").alias("src"), F.col("size_bytes").alias("src_size"))
+    dst = sizes.select(F.col("path").alias("dst"), F.col("size_bytes").alias("dst_size"))
+    rows = plan.join(src, "src", "left").join(dst, "dst", "left")
+    moved = F.when(F.col("action").isin("move", "copy"), F.col("src_size"))
+    freed = F.when(F.col("action").isin("link", "relink"), F.col("dst_size"))
+    return rows.groupBy("action", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(moved), F.lit(0)).cast("long").alias("bytes_written"),
+        F.coalesce(F.sum(freed), F.lit(0)).cast("long").alias("bytes_freed"))
+
+
+DUPLICATE_BYTES_BY_EXTENSION_SQL = _with_store("""
+f AS (SELECT * FROM store WHERE kind = 'file' AND checksum IS NOT NULL),
+firsts AS (SELECT checksum, min(path) AS first_path FROM f GROUP BY checksum)
+SELECT lower(regexp_extract(f.path, '[^/]\\.([^./]+)$', 1)) AS ext, count(*)::BIGINT AS files,
+       (count(*) FILTER (WHERE f.path <> x.first_path))::BIGINT AS redundant_files,
+       coalesce(sum(f.size_bytes) FILTER (WHERE f.path <> x.first_path), 0)::BIGINT AS redundant_bytes
+FROM f JOIN firsts x USING (checksum) GROUP BY 1""")
+
+ORPHAN_STORE_FILES_SQL = _with_store(_ROOTS_SQL + """
+SELECT path, root, checksum, size_bytes FROM owned
+WHERE checksum NOT IN (SELECT checksum FROM catalog_files)""")

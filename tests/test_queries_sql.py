@@ -50,6 +50,9 @@ CHECKED = {
     "plan_deduplicate": (q.plan_deduplicate, organize.PLAN_DEDUPLICATE_SQL),
     "plan_revert": (q.plan_revert, revert.PLAN_REVERT_SQL),
     "plan_recovery": (q.plan_recovery, revert.PLAN_RECOVERY_SQL),
+    "duplicate_bytes_by_extension": (q.duplicate_bytes_by_extension,
+                                     insights.DUPLICATE_BYTES_BY_EXTENSION_SQL),
+    "orphan_store_files": (q.orphan_store_files, insights.ORPHAN_STORE_FILES_SQL),
 }
 
 # store_from_listing leaves ties among repeated rows open, which the table

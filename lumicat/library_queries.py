@@ -15,7 +15,7 @@ from lumicat.jobs.library import LayoutSettings
 from lumicat.jobs.snapshots import new_snapshot_folder, publish
 from lumicat.operators import catalog, insights, layout, objects, store as stores
 from lumicat.plans import apply as applying, checks, organize as organizing, revert as reverting
-from lumicat.session import work_folder
+from lumicat.session import cut_lineage, work_folder
 from lumicat.sinks import reports
 from lumicat.sources.tables import LibraryTables
 from lumicat.streaming import jobs as streams
@@ -40,12 +40,12 @@ def _state(t: LibraryTables) -> library.LibraryState:
 
 
 def _resolved(t: LibraryTables, store: DataFrame) -> DataFrame:
-    return layout.resolve_destinations(t.catalog_files, store, t.preferred_dirs,
-                                       SETTINGS.target_root, SETTINGS.as_of)
+    return cut_lineage(layout.resolve_destinations(t.catalog_files, store, t.preferred_dirs,
+                                       SETTINGS.target_root, SETTINGS.as_of))
 
 
 def _states(files: DataFrame, file_paths: DataFrame, store: DataFrame) -> DataFrame:
-    return stores.catalog_path_states(files, file_paths, store, stores.follow_links(store))
+    return cut_lineage(stores.catalog_path_states(files, file_paths, store, stores.follow_links(store)))
 
 
 # -- listings -------------------------------------------------------------------
@@ -262,7 +262,7 @@ def _organize_inputs(t: LibraryTables):
     state = _state(t)
     resolved = _resolved(t, state.store)
     states = _states(resolved, t.catalog_paths, state.store)
-    plan = organizing.plan_organize(resolved, t.catalog_paths, state.store, states)
+    plan = cut_lineage(organizing.plan_organize(resolved, t.catalog_paths, state.store, states))
     return state, plan
 
 
@@ -300,7 +300,7 @@ def apply_plan(spark, folder):
 
 def plan_safety_check(spark, folder):
     state, plan = _organize_inputs(_t(spark, folder))
-    after = applying.apply_plan(state.store, plan, SETTINGS.link_mtime)
+    after = cut_lineage(applying.apply_plan(state.store, plan, SETTINGS.link_mtime))
     return checks.plan_safety_check(state.store, plan, after)
 
 

@@ -99,8 +99,8 @@ def resolve_destinations(files: DataFrame, store: DataFrame, preferred_dirs: Dat
                     .filter(F.col("n") > 1).select("canonical_path"))
         free = (cand.join(assigned.select("canonical_path"), "canonical_path", "left_anti")
                 .join(repeated, "canonical_path", "left_anti"))
-        assigned = cut_lineage(assigned.unionByName(free.select("checksum", "canonical_path")))
-        pending = cut_lineage(pending.join(free.select("checksum"), "checksum", "left_anti"))
+        assigned = assigned.unionByName(free.select("checksum", "canonical_path"))
+        pending = pending.join(free.select("checksum"), "checksum", "left_anti")
     return props.select("checksum", "timestamp").join(assigned, "checksum")
 
 

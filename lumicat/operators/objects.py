@@ -71,6 +71,17 @@ def exif_capture_time(exif_original, exif_datetime):
     return chosen, parse_exif_datetime(chosen)
 
 
+def spread_for_python(objects: DataFrame) -> DataFrame:
+    """Give per-object Python work every core: a listing stored in fewer
+    row groups than the cluster has cores is spread round-robin first. A
+    large listing already scans as many partitions and is left as it is, so
+    its bytes are never shuffled."""
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores)
+
+
 def annotate_objects(objects: DataFrame, with_dates: bool = True,
                      readable_only: bool = True) -> DataFrame:
     """Readable rows with their metadata, ``checksum``, ``content_bytes`` and,
@@ -86,7 +97,7 @@ def annotate_objects(objects: DataFrame, with_dates: bool = True,
                    F.octet_length(F.col("content")).cast("long").alias("content_bytes")]
     if not with_dates:
         return readable.select(*cols)
-    out = readable.select(*cols, exif_dates(F.col("content")).alias("exif"))
+    out = spread_for_python(readable).select(*cols, exif_dates(F.col("content")).alias("exif"))
     chosen, parsed = exif_capture_time(F.col("exif.exif_original"), F.col("exif.exif_datetime"))
     return out.select(
         *base, "checksum", "content_bytes",

@@ -125,12 +125,15 @@ def _cycle_lengths(cycle_links: DataFrame, n: int) -> DataFrame:
     state = cycle_links.select("path", F.col("link_target").alias("jump"),
                                F.least("path", "link_target").alias("m"))
     state = cut_lineage(state)
-    for _ in range(_rounds_for(n)):
+    for i in range(_rounds_for(n)):
         b = state.select(F.col("path").alias("b_path"), F.col("jump").alias("b_jump"),
                          F.col("m").alias("b_m"))
-        state = cut_lineage(
-            state.join(b, state["jump"] == b["b_path"], "inner")
-            .select("path", F.col("b_jump").alias("jump"), F.least("m", "b_m").alias("m")))
+        state = (state.join(b, state["jump"] == b["b_path"], "inner")
+                 .select("path", F.col("b_jump").alias("jump"), F.least("m", "b_m").alias("m")))
+        # Each round reads the previous state twice; materializing every third
+        # round keeps the plan at most eight copies deep.
+        if i % 3 == 2:
+            state = cut_lineage(state)
     lengths = state.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_len"))
     return state.join(lengths, "m").select("path", "cycle_len")
 

@@ -27,8 +27,16 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime) -> Da
         F.col("path").alias("src"), F.col("checksum").alias("src_checksum"),
         F.col("size_bytes").alias("src_size"), F.col("mtime").alias("src_mtime"),
         F.lit(True).alias("src_is_file"))
-    acts = plan.filter(F.col("action").isin(*WRITING_ACTIONS)).join(files, "src", "left")
-    blocked = acts.filter((F.col("action") == "move") & F.col("src_is_file").isNull()) \
+    writing = plan.filter(F.col("action").isin(*WRITING_ACTIONS))
+    # Only moves and copies need their source's row; links (often thousands
+    # pointing at one canonical copy) skip the join on ``src``.
+    copying = writing.filter(F.col("action").isin("move", "copy")).join(files, "src", "left")
+    linking = writing.filter(F.col("action").isin("link", "relink")).select(
+        *writing.columns, F.lit(None).cast("string").alias("src_checksum"),
+        F.lit(None).cast("long").alias("src_size"),
+        F.lit(None).cast("timestamp_ntz").alias("src_mtime"), F.lit(None).cast("boolean").alias("src_is_file"))
+    acts = copying.unionByName(linking)
+    blocked = copying.filter((F.col("action") == "move") & F.col("src_is_file").isNull()) \
         .select("checksum").distinct()
     acts = acts.join(blocked, "checksum", "left_anti") \
         .filter(~(F.col("action").isin("move", "copy") & F.col("src_is_file").isNull()))

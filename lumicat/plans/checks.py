@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from lumicat.operators.store import STORE_COLUMNS, stored_files
 from lumicat.plans.apply import apply_plan
+from lumicat.session import cut_lineage
 
 
 def canonical_uniqueness_check(resolved: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def store_differences(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def plan_idempotence_check(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime) -> DataFrame:
     """Paths where applying the plan twice differs from applying it once."""
-    once = apply_plan(store, plan, link_mtime)
+    once = cut_lineage(apply_plan(store, plan, link_mtime))
     twice = apply_plan(once, plan, link_mtime)
     return store_differences(once, twice)
 

@@ -102,21 +102,30 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
                       .when(F.col("k_kind") == "link", F.lit(None).cast("string"))
                       .otherwise(F.col("k_kind")).alias("status")))
     state = cut_lineage(state)
-    pending = state.filter(F.col("status").isNull()).count()
+    # Ended chains are kept as they are; each round rewrites only open ones.
+    ended = [state.filter(F.col("status").isNotNull())]
+    open_ = state.filter(F.col("status").isNull())
+    pending = open_.count()
     rounds = _rounds_for(pending + 1)
     while pending and rounds:
         rounds -= 1
-        open_ = state.filter(F.col("status").isNull())
-        done = state.filter(F.col("status").isNotNull())
-        b = state.select(F.col("path").alias("b_path"), F.col("cur").alias("b_cur"),
-                         F.col("hops").alias("b_hops"), F.col("status").alias("b_status"))
-        step = (open_.join(b, open_["cur"] == b["b_path"], "inner")
-                .select("path", F.col("b_cur").alias("cur"),
-                        (F.col("hops") + F.col("b_hops")).alias("hops"),
-                        F.col("b_status").alias("status")))
-        state = cut_lineage(done.unionByName(step))
-        pending = state.filter(F.col("status").isNull()).count()
-    return state
+        lookup = open_
+        for piece in ended:
+            lookup = lookup.unionByName(piece)
+        b = lookup.select(F.col("path").alias("b_path"), F.col("cur").alias("b_cur"),
+                          F.col("hops").alias("b_hops"), F.col("status").alias("b_status"))
+        step = cut_lineage(
+            open_.join(b, open_["cur"] == b["b_path"], "inner")
+            .select("path", F.col("b_cur").alias("cur"),
+                    (F.col("hops") + F.col("b_hops")).alias("hops"),
+                    F.col("b_status").alias("status")))
+        ended.append(step.filter(F.col("status").isNotNull()))
+        open_ = step.filter(F.col("status").isNull())
+        pending = open_.count()
+    result = open_
+    for piece in ended:
+        result = result.unionByName(piece)
+    return result
 
 
 def _cycle_lengths(cycle_links: DataFrame, n: int) -> DataFrame:

@@ -76,6 +76,8 @@ def spread_for_python(objects: DataFrame) -> DataFrame:
     row groups than the cluster has cores is spread round-robin first. A
     large listing already scans as many partitions and is left as it is, so
     its bytes are never shuffled."""
+    if objects.isStreaming:
+        return objects
     cores = objects.sparkSession.sparkContext.defaultParallelism
     if objects.rdd.getNumPartitions() >= cores:
         return objects

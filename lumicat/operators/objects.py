@@ -99,7 +99,11 @@ def annotate_objects(objects: DataFrame, with_dates: bool = True,
                    F.octet_length(F.col("content")).cast("long").alias("content_bytes")]
     if not with_dates:
         return readable.select(*cols)
-    out = spread_for_python(readable).select(*cols, exif_dates(F.col("content")).alias("exif"))
+    if {"exif_original", "exif_datetime"} <= set(objects.columns):
+        # The listing already carries the EXIF strings; no bytes are parsed.
+        out = readable.select(*cols, F.struct("exif_original", "exif_datetime").alias("exif"))
+    else:
+        out = spread_for_python(readable).select(*cols, exif_dates(F.col("content")).alias("exif"))
     chosen, parsed = exif_capture_time(F.col("exif.exif_original"), F.col("exif.exif_datetime"))
     return out.select(
         *base, "checksum", "content_bytes",

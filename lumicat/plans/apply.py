@@ -17,12 +17,14 @@ from lumicat.operators.store import STORE_COLUMNS
 WRITING_ACTIONS = ("move", "link", "relink", "copy")
 
 
-def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime) -> DataFrame:
+def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
+               link_source: bool = False) -> DataFrame:
     """What is at each path after the plan: ``move`` and ``copy`` write a file
     with the source's checksum, size and mtime (``move`` also removes the
     source), ``link`` and ``relink`` write a link to ``src`` stamped
     ``link_mtime``. When several rows write one path, the one with the
-    greatest ``seq`` wins."""
+    greatest ``seq`` wins. With ``link_source`` a move also leaves a link at
+    its source pointing to the new place."""
     files = store.filter(F.col("kind") == "file").select(
         F.col("path").alias("src"), F.col("checksum").alias("src_checksum"),
         F.col("size_bytes").alias("src_size"), F.col("mtime").alias("src_mtime"),
@@ -40,6 +42,15 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime) -> Da
         .select("checksum").distinct()
     acts = acts.join(blocked, "checksum", "left_anti") \
         .filter(~(F.col("action").isin("move", "copy") & F.col("src_is_file").isNull()))
+    if link_source:
+        back = acts.filter(F.col("action") == "move").select(
+            "checksum", (F.col("seq") - 1).alias("seq"), F.lit("link").alias("action"),
+            F.col("dst").alias("src"), F.col("src").alias("dst"), "reason",
+            *[F.lit(None).cast(t).alias(c) for c, t in (("src_checksum", "string"),
+                                                        ("src_size", "long"),
+                                                        ("src_mtime", "timestamp_ntz"),
+                                                        ("src_is_file", "boolean"))])
+        acts = acts.unionByName(back.select(*acts.columns))
     is_file = F.col("action").isin("move", "copy")
     written = acts.select(
         F.col("dst").alias("path"),
@@ -54,8 +65,8 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime) -> Da
         F.struct("seq", "checksum").alias("order"))
     last = written.groupBy("path").agg(F.max_by("row", "order").alias("row"))
     new_rows = last.select("path", *[F.col("row." + c).alias(c) for c in STORE_COLUMNS[1:]])
-    removed = acts.filter(F.col("action") == "move").select(F.col("src").alias("path")) \
-        .unionByName(last.select("path"))
+    moved_away = acts.filter(F.col("action") == "move").select(F.col("src").alias("path"))
+    removed = moved_away.unionByName(last.select("path"))
     kept = store.join(removed, "path", "left_anti")
     return kept.select(*STORE_COLUMNS).unionByName(new_rows)
 

@@ -107,3 +107,22 @@ def test_lost_source_is_skipped(spark, scanned):
     _, plan = library.organize(state, prefs(spark, "/nowhere"), SETTINGS)
     skipped = plan.filter("action = 'skip'").collect()
     assert [(r.reason, r.src) for r in skipped] == [("no_source", None)]
+
+
+def test_link_left_at_moved_source(spark, scanned):
+    from lumicat.plans.apply import apply_plan
+    _, plan = library.organize(scanned, prefs(spark, "/nowhere"), SETTINGS)
+    after = apply_plan(scanned.store, plan, SETTINGS.link_mtime, link_source=True)
+    moves = plan.filter("action = 'move'").collect()
+    rows = {r.path: r for r in after.collect()}
+    for m in moves:
+        assert rows[m.src].kind == "link" and rows[m.src].link_target == m.dst
+        assert rows[m.dst].kind == "file"
+
+
+def test_listing_with_exif_columns_skips_parsing(spark):
+    from lumicat.operators.objects import annotate_objects
+    objects = tree_objects(spark).withColumn("exif_original", F.lit("2020:01:02 03:04:05")) \
+        .withColumn("exif_datetime", F.lit(None).cast("string"))
+    got = {r.captured_at for r in annotate_objects(objects).collect()}
+    assert got == {dt.datetime(2020, 1, 2, 3, 4, 5)}

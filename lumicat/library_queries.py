@@ -522,6 +522,10 @@ def approx_size_quantiles(spark, folder):
 
 # -- streams -------------------------------------------------------------------------------------
 
+def _state_partitions(spark) -> int:
+    return spark.sparkContext.defaultParallelism * 2
+
+
 def _listings(spark, folder):
     return streams.read_listings(spark, folder, name_glob="media_objects.parquet")
 
@@ -537,16 +541,19 @@ def stream_index_objects(spark, folder):
 def stream_duplicate_alerts(spark, folder):
     """Alert as contents reach a second place, reading the listing as a stream."""
     return streams.stream_duplicate_alerts(spark, _listings(spark, folder),
-                                           work_folder(spark, "stream-alerts"))
+                                           work_folder(spark, "stream-alerts"),
+                                           _state_partitions(spark))
 
 
 def stream_scan_progress(spark, folder):
     """Per-root progress of the listing read as a stream."""
     return streams.stream_scan_progress(spark, _listings(spark, folder),
-                                        work_folder(spark, "stream-progress"))
+                                        work_folder(spark, "stream-progress"),
+                                        _state_partitions(spark))
 
 
 def stream_window_counts(spark, folder):
     """Hourly counts of listed objects with a watermark, read as a stream."""
     return streams.stream_window_counts(spark, _listings(spark, folder),
-                                        work_folder(spark, "stream-windows"))
+                                        work_folder(spark, "stream-windows"),
+                                        state_partitions=_state_partitions(spark))

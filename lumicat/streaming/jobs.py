@@ -31,8 +31,23 @@ def _epoch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/epoch={batch_id:012d}"
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a stream over everything available, then stop.
+
+    ``state_partitions`` fixes how many partitions hold the stream's state;
+    it is recorded in the checkpoint on the first run, so it is set only
+    while the query starts.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (query_builder.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -110,7 +125,8 @@ def duplicate_summary(sightings: DataFrame) -> DataFrame:
         "checksum", F.col("places").cast("long"), "first_dup_at")
 
 
-def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str) -> DataFrame:
+def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str,
+                            state_partitions: int | None = None) -> DataFrame:
     """Raise alerts as contents reach a second place. Each micro-batch logs
     its updated sightings under ``out/sightings`` and writes an alert for every
     checksum that crossed two places in that batch under ``out/alerts``;
@@ -129,7 +145,7 @@ def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str)
          .write.mode("overwrite").parquet(_epoch_folder(alert_root, batch_id)))
 
     _run(first_sightings(listings).writeStream.outputMode("update").foreachBatch(per_batch),
-         f"{out}/checkpoint")
+         f"{out}/checkpoint", state_partitions)
     if not exists(spark, sight_root):
         return spark.createDataFrame([], "checksum string, places bigint, first_dup_at timestamp_ntz")
     return duplicate_summary(spark.read.parquet(sight_root).drop("epoch"))
@@ -155,7 +171,8 @@ def _latest_per_key(root: str, spark: SparkSession, keys: list[str]) -> DataFram
     return latest.select(*keys, "r.*")
 
 
-def stream_scan_progress(spark: SparkSession, listings: DataFrame, out: str) -> DataFrame:
+def stream_scan_progress(spark: SparkSession, listings: DataFrame, out: str,
+                         state_partitions: int | None = None) -> DataFrame:
     """Track each root's progress as listings arrive; every micro-batch logs
     the updated roots, and the result is each root's latest figures."""
     root = f"{out}/updates"
@@ -164,7 +181,7 @@ def stream_scan_progress(spark: SparkSession, listings: DataFrame, out: str) ->
         updates.write.mode("overwrite").parquet(_epoch_folder(root, batch_id))
 
     _run(scan_progress(listings).writeStream.outputMode("update").foreachBatch(per_batch),
-         f"{out}/checkpoint")
+         f"{out}/checkpoint", state_partitions)
     return _latest_per_key(root, spark, ["scan_id", "root_rank"]).select(
         "scan_id", "root_rank", F.col("rows").cast("long"), "bytes_read", "unreadable",
         "last_listed_at")
@@ -186,7 +203,8 @@ def window_counts(listings: DataFrame, window: str = "1 hour", lateness: str = "
 
 
 def stream_window_counts(spark: SparkSession, listings: DataFrame, out: str,
-                         window: str = "1 hour", lateness: str = "1 hour") -> DataFrame:
+                         window: str = "1 hour", lateness: str = "1 hour",
+                         state_partitions: int | None = None) -> DataFrame:
     """Hourly counts of listed objects with a watermark; the result is each
     window's latest count."""
     root = f"{out}/updates"
@@ -195,7 +213,7 @@ def stream_window_counts(spark: SparkSession, listings: DataFrame, out: str,
         updates.write.mode("overwrite").parquet(_epoch_folder(root, batch_id))
 
     _run(window_counts(listings, window, lateness).writeStream.outputMode("update")
-         .foreachBatch(per_batch), f"{out}/checkpoint")
+         .foreachBatch(per_batch), f"{out}/checkpoint", state_partitions)
     if not exists(spark, root):
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "objects bigint")

@@ -101,3 +101,27 @@ def publish_state(spark: SparkSession, state: LibraryState, plan: DataFrame,
     out = publish(spark, {"plan": plan, "store": state.store, "file_paths": state.file_paths,
                           "files": state.files}, new_snapshot_folder(snapshot_root))
     return LibraryState(out["files"], out["file_paths"], out["store"])
+
+
+def _flags_sql(plan_sql: str) -> str:
+    return f"""
+WITH plan AS ({plan_sql}),
+upd AS (SELECT checksum, dst,
+               arg_max(CASE WHEN action IN ('link', 'relink') THEN true ELSE false END, seq) AS flag
+        FROM plan WHERE action IN ('link', 'relink', 'keep', 'move', 'copy') GROUP BY checksum, dst)
+SELECT p.checksum, p.path, coalesce(u.flag, p.is_symlink) AS is_symlink
+FROM catalog_paths p LEFT JOIN upd u ON u.checksum = p.checksum AND u.dst = p.path"""
+
+
+def _library_sql():
+    from lumicat.operators.layout import RESOLVE_DESTINATIONS_SQL
+    from lumicat.plans.organize import PLAN_DEDUPLICATE_SQL
+    from lumicat.plans.revert import PLAN_RECOVERY_SQL, PLAN_REVERT_SQL
+    return (RESOLVE_DESTINATIONS_SQL, _flags_sql(PLAN_DEDUPLICATE_SQL),
+            _flags_sql(PLAN_REVERT_SQL), _flags_sql(PLAN_RECOVERY_SQL))
+
+
+# DuckDB statements of the jobs' returned tables: organizing returns the
+# resolved files; the others return file_paths with the plan's flags.
+(ORGANIZE_LIBRARY_SQL, DEDUPLICATE_LIBRARY_SQL,
+ REVERT_LIBRARY_SQL, RECOVER_LIBRARY_SQL) = _library_sql()

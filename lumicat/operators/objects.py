@@ -147,3 +147,27 @@ def index_batch(objects: DataFrame) -> DataFrame:
         F.min_by(F.struct(*keep), pick_order(F.col("checksum").isNull())).alias("row"))
     return (picked.select("scan_id", "resolved_path", *[F.col("row." + c).alias(c) for c in keep])
             .filter(F.col("checksum").isNotNull()))
+
+
+# DuckDB statements of the same results, for tests.
+def _media_sql() -> str:
+    from lumicat.functions.media import MEDIA_FILTER_SQL
+    return MEDIA_FILTER_SQL
+
+
+FILTER_MEDIA_SQL = f"SELECT * FROM media_objects WHERE {_media_sql()}"
+
+CHECKSUM_OBJECTS_SQL = """
+SELECT scan_id, root_rank, path, resolved_path, sha256(content) AS checksum
+FROM media_objects WHERE content IS NOT NULL"""
+
+DISTINCT_OBJECTS_SQL = f"""
+SELECT scan_id, root_rank, path, resolved_path, size_bytes, mtime, listed_at, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path
+                               ORDER BY root_rank, path, content IS NULL, mtime IS NULL, mtime,
+                                        size_bytes, listed_at) AS rn
+  FROM media_objects WHERE {_media_sql()}) WHERE rn = 1"""
+
+QUARANTINE_ERRORS_SQL = f"""
+SELECT DISTINCT scan_id, root_rank, path, 'read' AS stage, 'content could not be read' AS message
+FROM media_objects WHERE content IS NULL AND {_media_sql()}"""

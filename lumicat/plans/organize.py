@@ -27,17 +27,13 @@ def _layout_plan(contents: DataFrame, file_paths: DataFrame, store: DataFrame,
         "checksum", F.col("path").alias("s"))
     heads = contents.join(best, "checksum", "left")
     no_source = F.col("s").isNull()
+    at_c = F.col("s") == F.col("c")
     head = heads.select(
         "checksum", F.lit(0).alias("seq"),
-        F.when(no_source, "skip").when(F.col("s") == F.col("c"), "keep")
-         .otherwise("move").alias("action"),
-        "s", F.col("c").alias("dst"),
+        F.when(no_source, "skip").when(at_c, "keep").otherwise("move").alias("action"),
+        F.when(no_source, F.lit(None).cast("string")).otherwise(F.col("s")).alias("src"),
+        F.col("c").alias("dst"),
         F.when(no_source, "no_source").alias("reason"))
-    head = head.select("checksum", "seq", "action",
-                       F.when(F.col("action") == "skip", F.lit(None).cast("string"))
-                        .when(F.col("action") == "keep", F.col("dst"))
-                        .otherwise(F.col("s")).alias("src"),
-                       "dst", "reason")
 
     sourced = heads.filter(~no_source).select("checksum", "c", "s")
     unflagged = (file_paths.filter(~F.col("is_symlink")).select("checksum", "path")

@@ -4,7 +4,8 @@ the sf0.01 tables and the small table set with nulls and repeated rows."""
 import pytest
 
 from lumicat import library_queries as q
-from lumicat.operators import catalog, insights, layout, store
+from lumicat.jobs import library
+from lumicat.operators import catalog, insights, layout, objects, store
 from lumicat.plans import organize, revert
 from tests.conftest import data_folder, duck_for, duck_rows, spark_rows
 
@@ -53,6 +54,14 @@ CHECKED = {
     "duplicate_bytes_by_extension": (q.duplicate_bytes_by_extension,
                                      insights.DUPLICATE_BYTES_BY_EXTENSION_SQL),
     "orphan_store_files": (q.orphan_store_files, insights.ORPHAN_STORE_FILES_SQL),
+    "filter_media": (q.filter_media, objects.FILTER_MEDIA_SQL),
+    "checksum_objects": (q.checksum_objects, objects.CHECKSUM_OBJECTS_SQL),
+    "distinct_objects": (q.distinct_objects, objects.DISTINCT_OBJECTS_SQL),
+    "quarantine_errors": (q.quarantine_errors, objects.QUARANTINE_ERRORS_SQL),
+    "organize_library": (q.organize_library, library.ORGANIZE_LIBRARY_SQL),
+    "deduplicate_library": (q.deduplicate_library, library.DEDUPLICATE_LIBRARY_SQL),
+    "revert_library": (q.revert_library, library.REVERT_LIBRARY_SQL),
+    "recover_library": (q.recover_library, library.RECOVER_LIBRARY_SQL),
 }
 
 # store_from_listing leaves ties among repeated rows open, which the table

@@ -125,20 +125,30 @@ def duplicate_summary(sightings: DataFrame) -> DataFrame:
         "checksum", F.col("places").cast("long"), "first_dup_at")
 
 
+SIGHTING_BUCKETS = 64
+
+
 def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str,
                             state_partitions: int | None = None) -> DataFrame:
     """Raise alerts as contents reach a second place. Each micro-batch logs
-    its updated sightings under ``out/sightings`` and writes an alert for every
-    checksum that crossed two places in that batch under ``out/alerts``;
-    returns the duplicate summary over everything seen."""
+    its updated sightings under ``out/sightings``, partitioned by a checksum
+    bucket so it re-reads only the buckets it touched, and writes an alert
+    for every checksum that crossed two places in that batch under
+    ``out/alerts``; returns the duplicate summary over everything seen."""
     sight_root, alert_root = f"{out}/sightings", f"{out}/alerts"
 
     def per_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_epoch_folder(sight_root, batch_id))
-        everything = spark.read.parquet(sight_root)
-        touched = updates.select("checksum").distinct()
-        before = everything.filter(F.col("epoch") < batch_id).join(touched, "checksum", "left_semi")
-        now = duplicate_summary(everything.join(touched, "checksum", "left_semi"))
+        bucketed = updates.withColumn(
+            "bucket", F.pmod(F.xxhash64("checksum"), F.lit(SIGHTING_BUCKETS)).cast("int"))
+        # One file per touched bucket: cluster the batch's rows by bucket first.
+        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(_epoch_folder(sight_root, batch_id))
+        touched = bucketed.select("bucket", "checksum").distinct()
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        relevant = (spark.read.parquet(sight_root).filter(F.col("bucket").isin(buckets))
+                    .join(touched, ["bucket", "checksum"], "left_semi"))
+        before = relevant.filter(F.col("epoch") < batch_id)
+        now = duplicate_summary(relevant)
         had = (before.groupBy("checksum").agg(F.count_distinct("resolved_path").alias("n"))
                .filter(F.col("n") >= 2).select("checksum"))
         (now.join(had, "checksum", "left_anti").withColumn("batch_id", F.lit(batch_id))
@@ -148,7 +158,7 @@ def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str,
          f"{out}/checkpoint", state_partitions)
     if not exists(spark, sight_root):
         return spark.createDataFrame([], "checksum string, places bigint, first_dup_at timestamp_ntz")
-    return duplicate_summary(spark.read.parquet(sight_root).drop("epoch"))
+    return duplicate_summary(spark.read.parquet(sight_root).drop("epoch", "bucket"))
 
 
 # -- scan progress ----------------------------------------------------------------

@@ -493,6 +493,12 @@ def storage_growth_by_month(spark, folder):
     return insights.storage_growth_by_month(_store(_t(spark, folder)))
 
 
+def stale_link_flags(spark, folder):
+    """Recorded locations whose link flag disagrees with what storage holds."""
+    t = _t(spark, folder)
+    return stores.stale_link_flags(t.catalog_paths, stores.dedupe_store_entries(t.store_entries))
+
+
 def duplicate_bytes_by_extension(spark, folder):
     """Per extension: stored files and the redundant files and bytes among them."""
     return insights.duplicate_bytes_by_extension(_store(_t(spark, folder)))

@@ -383,3 +383,20 @@ l AS (SELECT path, 'link' AS kind, arg_max(resolved_path, listed_at) AS link_tar
       FROM r WHERE path <> resolved_path AND path NOT IN (SELECT path FROM f) GROUP BY path)
 SELECT * FROM f UNION ALL SELECT * FROM l
 """
+
+
+def stale_link_flags(file_paths: DataFrame, store: DataFrame) -> DataFrame:
+    """Recorded locations whose link flag disagrees with storage: flagged as a
+    link but stored as a file, or unflagged but stored as a link. Missing
+    paths are left to ``stale_catalog_paths``."""
+    kinds = store.select("path", F.col("kind").alias("stored_kind"))
+    rows = file_paths.join(kinds, "path")
+    wrong = ((F.col("is_symlink") & (F.col("stored_kind") == "file"))
+             | (~F.col("is_symlink") & (F.col("stored_kind") == "link")))
+    return rows.filter(wrong).select("checksum", "path", "is_symlink", "stored_kind")
+
+
+STALE_LINK_FLAGS_SQL = f"""WITH {_STORE_DEDUPE_SQL}
+SELECT p.checksum, p.path, p.is_symlink, s.kind AS stored_kind
+FROM catalog_paths p JOIN s ON s.path = p.path
+WHERE (p.is_symlink AND s.kind = 'file') OR (NOT p.is_symlink AND s.kind = 'link')"""

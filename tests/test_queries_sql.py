@@ -62,6 +62,7 @@ CHECKED = {
     "deduplicate_library": (q.deduplicate_library, library.DEDUPLICATE_LIBRARY_SQL),
     "revert_library": (q.revert_library, library.REVERT_LIBRARY_SQL),
     "recover_library": (q.recover_library, library.RECOVER_LIBRARY_SQL),
+    "stale_link_flags": (q.stale_link_flags, store.STALE_LINK_FLAGS_SQL),
 }
 
 # store_from_listing leaves ties among repeated rows open, which the table

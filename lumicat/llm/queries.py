@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lumicat.llm.common import read_table
 from lumicat.llm.exact_dedup import exact_duplicates
+from lumicat.llm.language_id import fit_languages, predict_languages
+from lumicat.llm.packing import pack_documents
+from lumicat.llm.quality import fit_quality, id_remainder, quality_scores
 from lumicat.llm.simhash import simhash_groups
+from lumicat.llm.source_mixing import mix_sources
+
+
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +29,32 @@ def simhash_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ
     in at most four bits."""
     return simhash_groups(read_table(spark, folder, "documents"), shingle=4, radius=4)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix of all sources."""
+    return mix_sources(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), byte_tokenizer())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document. A fifth of the ids is held out from
+    learning, so that accuracy can be measured on it."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_quality(docs, labels.filter(id_remainder(F.col("doc_id"), 5) != 0))
+    return quality_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document. A quarter of the ids is held out from
+    learning, so that accuracy can be measured on it."""
+    docs = read_table(spark, folder, "documents")
+    remainder = id_remainder(F.col("doc_id"), 4)
+    return predict_languages(docs.select("doc_id", "text"), fit_languages(docs.filter(remainder != 2))).select(
+        "doc_id", (remainder == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")

@@ -51,7 +51,7 @@ def test_mix_takes_each_source_near_its_target(spark):
     rows += [(d, t, "a") for d, t in ODD_ROWS] + [(900 + i, "same text here", "hot") for i in range(300)]
     docs = frame(spark, rows, "doc_id long, text string, source string")
     got = mix_sources(docs).collect()
-    assert sorted(got) == sorted(mix_sources(docs.repartition(5)).collect())
+    assert sorted(got, key=repr) == sorted(mix_sources(docs.repartition(5)).collect(), key=repr)
     count = lambda t: len((t or "").encode().split())
     assert Counter((r.doc_id, r["size"]) for r in got) == Counter((d, count(t)) for d, t, _ in rows)
     words = defaultdict(int)

@@ -47,16 +47,24 @@ class LatentVotes:
     neighbours: int
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> LatentVotes:
-        """Learn from one row of term counts and one 0/1 label per text."""
-        seen = (counts > 0).sum(axis=0)
+    def fit(cls, found: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int,
+            neighbours: int) -> LatentVotes:
+        """Learn from the terms of each text with their counts, and one 0/1
+        label per text. Terms that only one text has are left out."""
+        seen = np.zeros(_TERMS, np.int64)
+        for terms, _ in found:
+            seen[terms] += 1
         terms = np.flatnonzero(seen >= 2)
+        counts = np.zeros((len(found), len(terms)), np.float32)
+        for row, (own, n) in zip(counts, found):
+            shared = seen[own] >= 2
+            row[np.searchsorted(terms, own[shared])] = n[shared]
         weight = np.log((1 + len(counts)) / (1 + seen[terms])) + 0.1
-        found = _unit(np.log1p(counts[:, terms]) * weight)
-        _, axes = np.linalg.eigh(found.T @ found)
+        weighted = _unit(np.log1p(counts) * weight.astype(np.float32))
+        _, axes = np.linalg.eigh((weighted.T @ weighted).astype(float))
         projection = weight[:, None] * axes[:, ::-1][:, :dimensions]
         model = cls(terms, projection, np.zeros((0, projection.shape[1])), labels.astype(float), neighbours)
-        model.vectors = model.place(counts[:, terms])
+        model.vectors = model.place(counts)
         return model
 
     def place(self, counts: np.ndarray) -> np.ndarray:
@@ -87,7 +95,7 @@ def id_remainder(id_col: Column, modulus: int) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", sample_per_label: int = 1500, dimensions: int = 48,
+                label_col: str = "quality", sample_per_label: int = 1500, dimensions: int = 32,
                 neighbours: int = 15) -> LatentVotes:
     """Learn from at most ``sample_per_label`` texts of label 0 and as many of
     label 1, picked by a hash of the id. Only their term counts are gathered."""
@@ -108,11 +116,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # The sample has at most 2 * sample_per_label ids.
     rows = texts.join(F.broadcast(picked), "id").select("id", "label", sparse("text").alias("terms")).collect()
     rows.sort(key=lambda r: (r.id, r.label, bytes(r.terms)))
-    counts = np.zeros((len(rows), _TERMS), np.int32)
-    for i, row in enumerate(rows):
-        at, n = np.frombuffer(row.terms, "<i8").reshape(2, -1)
-        counts[i, at] = np.minimum(n, np.iinfo(np.int32).max)
-    return LatentVotes.fit(counts, np.array([r.label for r in rows]), dimensions, neighbours)
+    found = [tuple(np.frombuffer(r.terms, "<i8").reshape(2, -1)) for r in rows]
+    return LatentVotes.fit(found, np.array([r.label for r in rows]), dimensions, neighbours)
 
 
 def quality_scores(docs: DataFrame, model: LatentVotes, text_col: str = "text", score_col: str = "score",

@@ -123,13 +123,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows["repeats"], rows["more"] = repeats, 0
         real = size > 0
         if repeats < most_repeats and total:
-            rows.loc[real, "more"] = fill(round(target) - repeats * total, size[real], n[real])
+            budget, own, each = round(target) - repeats * total, size[real], n[real]
+            more = fill(budget, own, each)
+            # Where a few long documents don't fit, others are repeated instead.
+            more += fill(budget - int((own * more).sum()), own, each * (most_repeats - repeats) - more)
+            rows.loc[real, "more"] = more
         rows.loc[~real, "repeats"] = 0
-        return rows[["source", "size", "source_size", "target", "repeats", "more"]]
+        return rows[["source", "size", "source_size", "target", "repeats", "more", "n"]]
 
     quota = written(join_keys(lengths, budgets, ["source"]).groupBy("source").applyInPandas(
-        fit, "source string, size long, source_size long, target double, repeats int, more long"), "quota")
+        fit, "source string, size long, source_size long, target double, repeats int, more long, n long"), "quota")
     placed = take_lowest(sized, ["source", "size"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], quota)
-    copies = F.col("repeats") + (F.col("place") < F.col("more")).cast("int")
+    copies = F.col("repeats") + F.floor(F.col("more") / F.col("n")).cast("int") + (
+        F.col("place") < F.col("more") % F.col("n")).cast("int")
     return placed.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
                          (F.col("size") * copies).alias("taken"))

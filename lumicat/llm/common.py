@@ -56,3 +56,18 @@ def join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     for i, k in enumerate(keys):
         on = on & F.col(k).eqNullSafe(F.col(f"_r{i}"))
     return left.join(renamed, on, how).drop(*[f"_r{i}" for i in range(len(keys))])
+
+
+def part_pairs(rows: DataFrame, keys: list[str], id_col: str, part_rows: int) -> DataFrame:
+    """Deal each key's rows out so that all its pairs meet in some unit
+    ``(*keys, first, second)`` of at most two parts of about ``part_rows``.
+
+    Adds ``part``, a row's own part, besides ``first`` and ``second``. Pairs
+    inside a part are those of the unit where ``first`` equals ``second``.
+    Keys with one row are left out."""
+    parts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
+        *keys, F.ceil(F.col("_n") / part_rows).cast("int").alias("_parts"))
+    return rows.join(parts, keys).withColumn(
+        "part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).withColumn(
+        "first", F.least("part", "_other")).withColumn("second", F.greatest("part", "_other")).drop("_parts", "_other")

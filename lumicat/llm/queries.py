@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lumicat.llm.common import read_table
 from lumicat.llm.exact_dedup import exact_duplicates
 from lumicat.llm.language_id import fit_languages, predict_languages
+from lumicat.llm.line_templates import drop_recurring_lines
+from lumicat.llm.near_vectors import near_duplicate_vectors
 from lumicat.llm.packing import pack_documents
+from lumicat.llm.passages import repeated_passages
 from lumicat.llm.quality import fit_quality, id_remainder, quality_scores
 from lumicat.llm.simhash import simhash_groups
 from lumicat.llm.source_mixing import mix_sources
@@ -58,3 +61,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     remainder = id_remainder(F.col("doc_id"), 4)
     return predict_languages(docs.select("doc_id", "text"), fit_languages(docs.filter(remainder != 2))).select(
         "doc_id", (remainder == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of equal label that nearly coincide, and which one stays."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines whose template recurs, and those lines."""
+    return drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))

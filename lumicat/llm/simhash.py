@@ -17,7 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from lumicat.llm.common import written
+from lumicat.llm.common import part_pairs, written
 from lumicat.llm.components import Forest, connected_components
 
 BITS = 64
@@ -81,14 +81,7 @@ def close_links(prints: DataFrame, radius: int, part_rows: int = 20_000) -> Data
             F.lit((1 << (high - low)) - 1)).alias("value"))
         for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]))
     dealt = prints.select("print", blocks.alias("b")).select("print", "b.*")
-    # At most (radius + 1) * 2^(bits of a block) rows.
-    parts = dealt.groupBy("block", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
-        "block", "value", F.ceil(F.col("n") / part_rows).cast("int").alias("parts"))
-    units = dealt.join(parts, ["block", "value"]).withColumn(
-        "part", F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "print", "block", "value", "part",
-        F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+    units = part_pairs(dealt, ["block", "value"], "print", part_rows)
     key = ["block", "value", "first", "second"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -533,7 +533,8 @@ def _state_partitions(spark) -> int:
 
 
 def _listings(spark, folder):
-    return streams.read_listings(spark, folder, name_glob="media_objects.parquet")
+    # The pattern matches the table whether it is one file or a folder of parts.
+    return streams.read_listings(spark, f"{folder}/media_objects.parquet*")
 
 
 def stream_index_objects(spark, folder):

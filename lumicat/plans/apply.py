@@ -4,6 +4,8 @@ The new store is the old one minus every replaced path plus one new row per
 written path, so applying is two joins and a union, whatever the plan's
 size. A content whose move has no stored file at its source applies none of
 its rows, which makes applying a plan twice the same as applying it once.
+A source counts only while it holds the content's own bytes, and a link never
+takes the place of another content's file, so no content is lost.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
     """What is at each path after the plan: ``move`` and ``copy`` write a file
     with the source's checksum, size and mtime (``move`` also removes the
     source), ``link`` and ``relink`` write a link to ``src`` stamped
-    ``link_mtime``. When several rows write one path, the one with the
-    greatest ``seq`` wins. With ``link_source`` a move also leaves a link at
+    ``link_mtime``. When several rows write one path, a file wins over a link,
+    then the greatest ``seq``. A link is left out where a file of another content
+    stands and stays. With ``link_source`` a move also leaves a link at
     its source pointing to the new place."""
     files = store.filter(F.col("kind") == "file").select(
         F.col("path").alias("src"), F.col("checksum").alias("src_checksum"),
@@ -32,7 +35,8 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
     writing = plan.filter(F.col("action").isin(*WRITING_ACTIONS))
     # Only moves and copies need their source's row; links (often thousands
     # pointing at one canonical copy) skip the join on ``src``.
-    copying = writing.filter(F.col("action").isin("move", "copy")).join(files, "src", "left")
+    copying = writing.filter(F.col("action").isin("move", "copy")).join(files, "src", "left").withColumn(
+        "src_is_file", F.when(F.col("src_checksum") == F.col("checksum"), F.col("src_is_file")))
     linking = writing.filter(F.col("action").isin("link", "relink")).select(
         *writing.columns, F.lit(None).cast("string").alias("src_checksum"),
         F.lit(None).cast("long").alias("src_size"),
@@ -42,6 +46,16 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
         .select("checksum").distinct()
     acts = acts.join(blocked, "checksum", "left_anti") \
         .filter(~(F.col("action").isin("move", "copy") & F.col("src_is_file").isNull()))
+    leaving = acts.filter(F.col("action") == "move").select(
+        F.col("src").alias("dst"), F.lit(True).alias("leaves")).distinct()
+    standing = files.select(F.col("src").alias("dst"), F.col("src_checksum").alias("held"),
+                            F.lit(True).alias("stands"))
+    is_link = F.col("action").isin("link", "relink")
+    replaceable = (F.col("stands").isNull() | F.col("held").eqNullSafe(F.col("checksum"))
+                   | F.col("leaves").isNotNull())
+    acts = acts.filter(~is_link).unionByName(
+        acts.filter(is_link).join(standing, "dst", "left").join(leaving, "dst", "left")
+        .filter(replaceable).select(*acts.columns))
     if link_source:
         back = acts.filter(F.col("action") == "move").select(
             "checksum", (F.col("seq") - 1).alias("seq"), F.lit("link").alias("action"),
@@ -62,7 +76,7 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
              .otherwise(F.octet_length(F.col("src")).cast("long")).alias("size_bytes"),
             F.when(is_file, F.col("src_mtime"))
              .otherwise(F.lit(link_mtime).cast("timestamp_ntz")).alias("mtime")).alias("row"),
-        F.struct("seq", "checksum").alias("order"))
+        F.struct(is_file.alias("is_file"), "seq", "checksum").alias("order"))
     last = written.groupBy("path").agg(F.max_by("row", "order").alias("row"))
     new_rows = last.select("path", *[F.col("row." + c).alias(c) for c in STORE_COLUMNS[1:]])
     moved_away = acts.filter(F.col("action") == "move").select(F.col("src").alias("path"))

@@ -1,6 +1,6 @@
-"""A nine-file media tree (six contents, three of them copied into a backup
-folder) as listed rows, the shape of a typical small library. The bytes are
-ASCII placeholders without EXIF, so capture times are modification times."""
+"""A small media library as listed rows: trips, a phone and an old disk that
+hold eight files with five contents. The bytes are made-up text without EXIF, so
+capture times are modification times."""
 
 from __future__ import annotations
 
@@ -11,16 +11,16 @@ from lumicat import schemas
 ROOT = "/t/lib"
 TARGET = "/t/out"
 
+_HERON, _RAIN = b"heron over the lake, at dawn", b"two seconds of rain on a tent"
 _TREE = [
-    ("photos/2023/photo1.jpg", b"content A photo one", "2023-06-15 10:30:00"),
-    ("photos/2023/photo2.png", b"content B photo two", "2023-06-15 10:30:00"),
-    ("photos/2024/photo1.jpg", b"content C photo 1-b", "2024-03-20 14:45:00"),
-    ("photos/2024/photo3.gif", b"content D photo 3-d", "2024-03-20 14:45:00"),
-    ("videos/vacation/video1.mp4", b"content E vid1", "2024-01-10 09:15:00"),
-    ("videos/video2.mov", b"content F vid2", "2024-01-10 09:15:00"),
-    ("backup/photo1.jpg", b"content A photo one", "2024-01-10 09:15:00"),
-    ("backup/photo2.png", b"content B photo two", "2024-01-10 09:15:00"),
-    ("backup/video1.mp4", b"content E vid1", "2024-01-10 09:15:00"),
+    ("trips/lake/heron.jpg", _HERON, "2021-09-04 06:12:00"),
+    ("trips/lake/boat.png", b"red boat", "2021-09-05 17:40:00"),
+    ("trips/fog.mov", b"fog", "2022-05-17 08:00:00"),
+    ("phone/IMG_07.jpg", _HERON, "2021-09-04 06:12:00"),
+    ("phone/clip.mp4", _RAIN, "2023-11-30 21:05:00"),
+    ("phone/cat.gif", b"cat, blinking", "2023-11-02 12:00:00"),
+    ("old disk/a/heron (1).jpg", _HERON, "2022-02-01 00:00:00"),
+    ("old disk/rain.mp4", _RAIN, "2023-12-24 18:30:00"),
 ]
 
 

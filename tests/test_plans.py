@@ -1,4 +1,4 @@
-"""Organize, deduplicate and revert on the nine-file tree, and the laws
+"""Organize, deduplicate and revert on a small library, and the laws
 every plan keeps."""
 
 import datetime as dt
@@ -38,29 +38,29 @@ def actions(plan):
 
 
 def test_scan_summary(spark, scanned):
-    assert scanned.files.count() == 6 and scanned.file_paths.count() == 9
-    assert duplicate_groups(scanned.file_paths).count() == 3
+    assert scanned.files.count() == 5 and scanned.file_paths.count() == 8
+    assert duplicate_groups(scanned.file_paths).count() == 2
     stats = storage_statistics(scanned.files, scanned.file_paths, scanned.store,
                                follow_links(scanned.store)).first()
-    assert (stats.total_files, stats.files_with_duplicates, stats.total_symlinks) == (6, 3, 0)
-    assert (stats.total_size_bytes, stats.total_size_mb) == (104, 0.0)
+    assert (stats.total_files, stats.files_with_duplicates, stats.total_symlinks) == (5, 2, 0)
+    assert (stats.total_size_bytes, stats.total_size_mb) == (28 + 29 + 8 + 3 + 13, 0.0)
 
 
 def test_resolve_without_preferences(spark, scanned):
     got = resolve_destinations(scanned.files, scanned.store, prefs(spark, "/nowhere"),
                                TARGET, SETTINGS.as_of)
     months = sorted(r.canonical_path.rsplit("/", 1)[0] for r in got.collect())
-    assert months == [f"{TARGET}/2023/06"] * 2 + [f"{TARGET}/2024/01"] * 2 + [f"{TARGET}/2024/03"] * 2
+    assert months == [f"{TARGET}/2021/09"] * 2 + [f"{TARGET}/2022/05"] + [f"{TARGET}/2023/11"] * 2
 
 
 def test_organize_then_revert(spark, scanned):
     state, plan = library.organize(scanned, prefs(spark, "/nowhere"), SETTINGS)
-    assert actions(plan) == Counter(move=6, link=3)
+    assert actions(plan) == Counter(move=5, link=3)
     assert duplicate_groups(state.file_paths).count() == 0
-    assert tuple(catalog_summary(state.files, state.file_paths).first()) == (6, 3, 3)
+    assert tuple(catalog_summary(state.files, state.file_paths).first()) == (5, 2, 3)
     assert plan_safety_check(scanned.store, plan, state.store).count() == 0
     reverted, rplan = library.revert(state, SETTINGS)
-    assert actions(rplan) == Counter(copy=9)
+    assert actions(rplan) == Counter(copy=8)
     assert reverted.file_paths.filter("is_symlink").count() == 0
     canon = [r.canonical_path for r in state.files.collect()]
     files_now = {r.path for r in reverted.store.filter(F.col("kind") == "file").collect()}
@@ -69,31 +69,32 @@ def test_organize_then_revert(spark, scanned):
 
 
 def test_organize_with_preferences(spark, scanned):
-    _, plan = library.organize(scanned, prefs(spark, f"{ROOT}/backup"), SETTINGS)
-    assert actions(plan) == Counter(keep=3, move=3, link=3)
-    _, plan = library.organize(scanned, prefs(spark, f"{ROOT}/backup/", f"{ROOT}/photos"), SETTINGS)
-    assert actions(plan) == Counter(keep=5, move=1, link=3)
-    assert plan.filter("action = 'move'").first().src == f"{ROOT}/videos/video2.mov"
+    _, plan = library.organize(scanned, prefs(spark, f"{ROOT}/old disk"), SETTINGS)
+    assert actions(plan) == Counter(keep=2, move=3, link=3)
+    _, plan = library.organize(scanned, prefs(spark, f"{ROOT}/old disk/", f"{ROOT}/phone"), SETTINGS)
+    assert actions(plan) == Counter(keep=3, move=2, link=3)
+    assert {r.src for r in plan.filter("action = 'move'").collect()} == {
+        f"{ROOT}/trips/lake/boat.png", f"{ROOT}/trips/fog.mov"}
 
 
 def test_deduplicate_after_scan(spark, scanned):
     state, plan = library.deduplicate(scanned, SETTINGS)
-    assert actions(plan) == Counter(keep=3, link=3)
+    assert actions(plan) == Counter(keep=2, link=3)
     linked = sorted(r.dst for r in plan.filter("action = 'link'").collect())
-    assert linked == [f"{ROOT}/backup/photo1.jpg", f"{ROOT}/backup/photo2.png",
-                      f"{ROOT}/backup/video1.mp4"]
+    assert linked == [f"{ROOT}/old disk/a/heron (1).jpg", f"{ROOT}/old disk/rain.mp4",
+                      f"{ROOT}/phone/IMG_07.jpg"]
     _, plan2 = library.deduplicate(state, SETTINGS)
     assert set(actions(plan2)) <= {"keep", "skip"}
 
 
 def test_laws_and_order_independence(spark, scanned):
-    state, plan = library.organize(scanned, prefs(spark, f"{ROOT}/photos"), SETTINGS)
+    state, plan = library.organize(scanned, prefs(spark, f"{ROOT}/trips"), SETTINGS)
     assert plan_idempotence_check(scanned.store, plan, SETTINGS.link_mtime).count() == 0
-    again, plan2 = library.organize(state, prefs(spark, f"{ROOT}/photos"), SETTINGS)
+    again, plan2 = library.organize(state, prefs(spark, f"{ROOT}/trips"), SETTINGS)
     assert set(actions(plan2)) <= {"keep", "skip"}
     shuffled = LibraryState(scanned.files.repartition(5), scanned.file_paths.repartition(3),
                             scanned.store.repartition(7))
-    _, plan3 = library.organize(shuffled, prefs(spark, f"{ROOT}/photos"), SETTINGS)
+    _, plan3 = library.organize(shuffled, prefs(spark, f"{ROOT}/trips"), SETTINGS)
     assert_same(plan3, [tuple(r) for r in plan.collect()])
     deduped, _ = library.deduplicate(state, SETTINGS)
     reverted, _ = library.revert(deduped, SETTINGS)
@@ -101,8 +102,8 @@ def test_laws_and_order_independence(spark, scanned):
 
 
 def test_lost_source_is_skipped(spark, scanned):
-    # Every stored copy of content F is gone: its plan must skip, not invent a source.
-    store = scanned.store.filter(~F.col("path").endswith("video2.mov"))
+    # Every stored copy of the fog film is gone: its plan must skip, not invent a source.
+    store = scanned.store.filter(~F.col("path").endswith("fog.mov"))
     state = LibraryState(scanned.files, scanned.file_paths, store)
     _, plan = library.organize(state, prefs(spark, "/nowhere"), SETTINGS)
     skipped = plan.filter("action = 'skip'").collect()

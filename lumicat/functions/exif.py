@@ -52,9 +52,8 @@ def _jpeg_block(data: bytes) -> bytes | None:
         length = struct.unpack(">H", data[pos + 2:pos + 4])[0]
         if length < 2:
             return None
-        body = data[pos + 4:pos + 2 + length]
-        if marker == 0xE1 and body.startswith(EXIF_HEADER):
-            return body[len(EXIF_HEADER):]
+        if marker == 0xE1 and data[pos + 4:pos + 2 + length].startswith(EXIF_HEADER):
+            return data[pos + 4 + len(EXIF_HEADER):pos + 2 + length]
         pos += 2 + length
     return None
 
@@ -65,8 +64,8 @@ def _png_block(data: bytes) -> bytes | None:
     while pos + 8 <= n:
         length = struct.unpack(">I", data[pos:pos + 4])[0]
         kind = data[pos + 4:pos + 8]
-        body = data[pos + 8:pos + 8 + length]
         if kind == b"eXIf":
+            body = data[pos + 8:pos + 8 + length]
             return body[len(EXIF_HEADER):] if body.startswith(EXIF_HEADER) else body
         if kind == b"IEND":
             return None
@@ -80,8 +79,8 @@ def _webp_block(data: bytes) -> bytes | None:
     while pos + 8 <= n:
         kind = data[pos:pos + 4]
         length = struct.unpack("<I", data[pos + 4:pos + 8])[0]
-        body = data[pos + 8:pos + 8 + length]
         if kind == b"EXIF":
+            body = data[pos + 8:pos + 8 + length]
             return body[len(EXIF_HEADER):] if body.startswith(EXIF_HEADER) else body
         pos += 8 + length + (length & 1)
     return None
@@ -95,7 +94,7 @@ def exif_block(data: bytes | None) -> bytes | None:
         return data
     if data[:2] == b"\xff\xd8":
         return _jpeg_block(data)
-    if data.startswith(PNG_SIGNATURE):
+    if data[:8] == PNG_SIGNATURE:
         return _png_block(data)
     if data[:4] == b"RIFF" and data[8:12] == b"WEBP":
         return _webp_block(data)

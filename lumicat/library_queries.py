@@ -285,7 +285,7 @@ def unindexed_preferred_files(spark, folder):
 def pick_survivor(spark, folder):
     """The stored copy each content keeps when organizing."""
     t = _t(spark, folder)
-    store = _store(t)
+    store = _state(t).store
     return layout.pick_survivor(_resolved(t, store), t.catalog_paths, store)
 
 
@@ -313,7 +313,7 @@ def plan_organize(spark, folder):
 def plan_deduplicate(spark, folder):
     """The deduplication plan for duplicate groups only."""
     t = _t(spark, folder)
-    store = _store(t)
+    store = _state(t).store
     return organizing.plan_deduplicate(t.catalog_files, t.catalog_paths, store,
                                        _states(t.catalog_files, t.catalog_paths, store))
 
@@ -321,7 +321,7 @@ def plan_deduplicate(spark, folder):
 def plan_revert(spark, folder):
     """The plan that makes every recorded path a real file again."""
     t = _t(spark, folder)
-    store = _store(t)
+    store = _state(t).store
     return reverting.plan_revert(t.catalog_files, t.catalog_paths, store,
                                  _states(t.catalog_files, t.catalog_paths, store))
 
@@ -329,7 +329,7 @@ def plan_revert(spark, folder):
 def plan_recovery(spark, folder):
     """The plan that repairs broken links, then reverts."""
     t = _t(spark, folder)
-    store = _store(t)
+    store = _state(t).store
     return reverting.plan_recovery(t.catalog_files, t.catalog_paths, store,
                                    _states(t.catalog_files, t.catalog_paths, store))
 

@@ -18,27 +18,25 @@ from lumicat.functions.media import MEDIA_FILTER_SQL
 def upsert_files(files: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge indexed rows into ``files`` by checksum.
 
-    Writes happen in ``(scan_id, root_rank, path)`` order, old rows first; a
-    checksum's last write sets its timestamp and canonical path (the path as
-    listed). A canonical path stays unique: when rows share one, only the
-    last written keeps it.
+    Every row is a write, in ``(scan_id, root_rank, path)`` order, old rows
+    first. A write sets its checksum's timestamp and canonical path (the path
+    as listed) and takes that path from any other checksum. So a content stays
+    exactly when its own last write is also the last write to its path, and
+    merging scans in several runs gives the same table as one run.
     """
-    order = F.struct(F.lit(1).alias("batch"), "scan_id", "root_rank", "path")
-    winners = batch.groupBy("checksum").agg(
-        F.max_by(F.struct(F.col("captured_at").alias("timestamp"),
-                          F.col("path").alias("canonical_path"),
-                          order.alias("written")), order).alias("w"))
-    winners = winners.select("checksum", "w.timestamp", "w.canonical_path", "w.written")
-    old_order = F.struct(F.lit(0).alias("batch"), F.lit(None).cast("long").alias("scan_id"),
-                         F.lit(None).cast("int").alias("root_rank"),
-                         F.lit(None).cast("string").alias("path"))
-    kept = (files.join(winners.select("checksum"), "checksum", "left_anti")
-            .select("checksum", "timestamp", "canonical_path", old_order.alias("written")))
-    merged = winners.unionByName(kept)
-    survivor = merged.groupBy("canonical_path").agg(
-        F.max_by(F.struct("checksum", "timestamp"),
-                 F.struct("written", "checksum")).alias("s"))
-    return survivor.select("s.checksum", "s.timestamp", "canonical_path")
+    def write(order: list, timestamp: str, path: str):
+        return F.struct(*order, F.col(path).alias("canonical_path"), "checksum",
+                        F.col(timestamp).alias("timestamp")).alias("written")
+
+    none = [F.lit(None).cast("long").alias("scan_id"), F.lit(None).cast("int").alias("root_rank")]
+    writes = batch.select(write([F.lit(1).alias("run"), "scan_id", "root_rank"], "captured_at", "path")) \
+        .unionByName(files.select(write([F.lit(0).alias("run"), *none], "timestamp", "canonical_path")))
+    of_content = writes.groupBy("written.checksum").agg(F.max("written").alias("last"))
+    of_path = writes.groupBy("written.canonical_path").agg(F.max("written").alias("path_last"))
+    return (of_content.select("last.*")
+            .join(of_path.select("path_last.checksum", "canonical_path"),
+                  ["checksum", "canonical_path"], "left_semi")
+            .select("checksum", "timestamp", "canonical_path"))
 
 
 def record_paths(file_paths: DataFrame, batch: DataFrame) -> DataFrame:
@@ -154,8 +152,8 @@ def catalog_integrity(files: DataFrame, file_paths: DataFrame) -> DataFrame:
 _MEDIA_BATCH_SQL = f"""
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path
-                           ORDER BY root_rank, path, content IS NULL, mtime IS NULL, mtime,
-                                    size_bytes, listed_at) AS rn
+                           ORDER BY content IS NULL, root_rank, path, mtime IS NULL,
+                                    listed_at, mtime, size_bytes) AS rn
   FROM media_objects WHERE {MEDIA_FILTER_SQL}),
 batch AS (
   SELECT DISTINCT sha256(content) AS checksum, resolved_path

@@ -16,16 +16,18 @@ from lumicat.functions.media import is_media
 
 OBJECT_COLUMNS = ["scan_id", "root_rank", "path", "resolved_path",
                   "size_bytes", "mtime", "listed_at", "content"]
+INDEX_COLUMNS = ["scan_id", "resolved_path", "root_rank", "path", "size_bytes", "mtime",
+                 "listed_at", "checksum", "content_bytes", "captured_at"]
 
 
 def pick_order(unreadable) -> "F.Column":
-    """Order of the rows competing for one ``(scan_id, resolved_path)``: the
-    smallest ``(root_rank, path)`` wins. Repeated listings of that row are
-    told apart by preferring a readable one, then one with a known mtime,
-    then the earliest mtime, smallest size and earliest listing, so the pick
-    never depends on partitioning."""
-    return F.struct("root_rank", "path", unreadable.alias("unread"),
-                    F.col("mtime").isNull().alias("no_mtime"), "mtime", "size_bytes", "listed_at")
+    """Order of the rows competing for one ``(scan_id, resolved_path)``: a
+    readable row comes before unreadable ones, then the smallest ``(root_rank,
+    path)`` wins. Repeated listings of that row are told apart by preferring a
+    known mtime, then the earliest listing, mtime and smallest size, so the
+    pick never depends on partitioning."""
+    return F.struct(unreadable.alias("unread"), "root_rank", "path",
+                    F.col("mtime").isNull().alias("no_mtime"), "listed_at", "mtime", "size_bytes")
 
 
 def filter_media(objects: DataFrame) -> DataFrame:
@@ -34,9 +36,9 @@ def filter_media(objects: DataFrame) -> DataFrame:
 
 
 def distinct_objects(media: DataFrame) -> DataFrame:
-    """One row per ``(scan_id, resolved_path)``: the one with the smallest
-    ``(root_rank, path)``, so overlapping roots and links count once. Among
-    repeated listings of that row a readable one is preferred.
+    """One row per ``(scan_id, resolved_path)``: the readable one with the
+    smallest ``(root_rank, path)``, so overlapping roots and links count once
+    and a file that any listing could read is never lost.
 
     A grouped ``min_by`` (not a window) lets each map task drop its own
     repeats before the shuffle.
@@ -78,12 +80,16 @@ def annotate_objects(objects: DataFrame, with_dates: bool = True,
     bytes themselves are dropped.
 
     This is the one place content is read for indexing, so hashing and EXIF
-    parsing run once per row in the scan stage.
+    parsing run once per row in the scan stage. Rows of ``scan_objects``
+    carry checksums instead of bytes and are taken as they are.
     """
-    readable = objects.filter(F.col("content").isNotNull()) if readable_only else objects
+    hashed = "checksum" in objects.columns
+    readable = (objects.filter(F.col("checksum" if hashed else "content").isNotNull())
+                if readable_only else objects)
     base = [c for c in OBJECT_COLUMNS if c != "content"]
-    cols = base + [F.sha2(F.col("content"), 256).alias("checksum"),
-                   F.octet_length(F.col("content")).cast("long").alias("content_bytes")]
+    cols = base + (["checksum", "content_bytes"] if hashed else [
+        F.sha2(F.col("content"), 256).alias("checksum"),
+        F.octet_length(F.col("content")).cast("long").alias("content_bytes")])
     if not with_dates:
         return readable.select(*cols)
     if {"exif_original", "exif_datetime"} <= set(objects.columns):
@@ -110,8 +116,12 @@ def capture_time(objects: DataFrame) -> DataFrame:
 def quarantine_errors(objects: DataFrame) -> DataFrame:
     """One error row per ``(scan_id, root_rank, path)`` of a media row whose
     bytes could not be read. Such rows never reach indexing."""
-    return (filter_media(objects)
-            .filter(F.col("content").isNull())
+    return unreadable_rows(filter_media(objects), "content")
+
+
+def unreadable_rows(rows: DataFrame, column: str) -> DataFrame:
+    """One error row per ``(scan_id, root_rank, path)`` where ``column`` is null."""
+    return (rows.filter(F.col(column).isNull())
             .select("scan_id", "root_rank", "path")
             .distinct()
             .select("scan_id", "root_rank", "path",
@@ -119,21 +129,26 @@ def quarantine_errors(objects: DataFrame) -> DataFrame:
                     F.lit("content could not be read").alias("message")))
 
 
-def index_batch(objects: DataFrame) -> DataFrame:
-    """The rows indexing merges into the catalog: media rows, one per
-    ``(scan_id, resolved_path)`` as ``distinct_objects`` picks them, kept when
-    that row is readable, each with checksum and capture time.
+def index_rows(objects: DataFrame) -> DataFrame:
+    """Media rows with checksum and capture time (null checksum when
+    unreadable): all that indexing needs from the bytes, computed once."""
+    return annotate_objects(filter_media(objects), readable_only=False).select(*INDEX_COLUMNS)
 
-    Hashing and dating happen before deduplication, so no bytes are ever
-    shuffled; the dedup shuffle carries only metadata.
-    """
-    dated = annotate_objects(filter_media(objects), readable_only=False)
-    keep = ["root_rank", "path", "size_bytes", "mtime", "listed_at",
-            "checksum", "content_bytes", "captured_at"]
-    picked = dated.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*keep), pick_order(F.col("checksum").isNull())).alias("row"))
-    return (picked.select("scan_id", "resolved_path", *[F.col("row." + c).alias(c) for c in keep])
-            .filter(F.col("checksum").isNotNull()))
+
+def pick_readable(rows: DataFrame) -> DataFrame:
+    """Of ``index_rows``, the row ``distinct_objects`` picks for each
+    ``(scan_id, resolved_path)`` that could be read."""
+    keep = [c for c in INDEX_COLUMNS if c not in ("scan_id", "resolved_path")]
+    picked = rows.filter(F.col("checksum").isNotNull()).groupBy("scan_id", "resolved_path").agg(
+        F.min_by(F.struct(*keep), pick_order(F.lit(False))).alias("row"))
+    return picked.select("scan_id", "resolved_path", "row.*")
+
+
+def index_batch(objects: DataFrame) -> DataFrame:
+    """The rows indexing merges into the catalog, each with checksum and
+    capture time. Hashing and dating happen before rows are picked, so no
+    bytes are ever shuffled."""
+    return pick_readable(index_rows(objects))
 
 
 # DuckDB statements of the same results, for tests.
@@ -151,8 +166,8 @@ FROM media_objects WHERE content IS NOT NULL"""
 DISTINCT_OBJECTS_SQL = f"""
 SELECT scan_id, root_rank, path, resolved_path, size_bytes, mtime, listed_at, content FROM (
   SELECT *, row_number() OVER (PARTITION BY scan_id, resolved_path
-                               ORDER BY root_rank, path, content IS NULL, mtime IS NULL, mtime,
-                                        size_bytes, listed_at) AS rn
+                               ORDER BY content IS NULL, root_rank, path, mtime IS NULL,
+                                        listed_at, mtime, size_bytes) AS rn
   FROM media_objects WHERE {_media_sql()}) WHERE rn = 1"""
 
 QUARANTINE_ERRORS_SQL = f"""

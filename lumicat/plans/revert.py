@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, functions as F
 from lumicat.operators.layout import pick_restore_source
 from lumicat.operators.numbering import number_within
 from lumicat.plans.organize import PLAN_COLUMNS
+from lumicat.session import cut_lineage
 
 
 def _revert_rows(files: DataFrame, file_paths: DataFrame, store: DataFrame,
                  states: DataFrame, sources: DataFrame) -> DataFrame:
-    recorded = (file_paths.join(files.select("checksum"), "checksum", "left_semi")
-                .dropDuplicates(["checksum", "path"]))
+    # One join by checksum, so that a content with very many paths can be split.
+    contents = cut_lineage(files.select("checksum").join(sources, "checksum", "left"))
     current = store.filter(F.col("kind") == "file").select(
         "path", F.col("checksum").alias("stored_checksum"))
-    rows = (recorded.join(sources, "checksum", "left")
+    rows = (file_paths.select("checksum", "path").join(contents, "checksum")
             .join(states.select("path", "state"), "path", "left")
             .join(current, "path", "left"))
     same_bytes = (F.col("state") == "file") & (F.col("stored_checksum") == F.col("checksum"))
@@ -53,13 +54,11 @@ def plan_recovery(files: DataFrame, file_paths: DataFrame, store: DataFrame,
     """Repair an interrupted run: first ``relink`` every flagged path that is
     missing or dangling to the restore source, then the revert plan. A
     content's relink rows come first in ``seq``, then its revert rows."""
-    sources = pick_restore_source(files, file_paths, store)
+    sources = cut_lineage(pick_restore_source(files, file_paths, store))
     broken = states.filter(F.col("state").isin("missing", "dangling")).select("path")
     relinks = (file_paths.filter(F.col("is_symlink"))
-               .join(files.select("checksum"), "checksum", "left_semi")
                .join(broken, "path", "left_semi")
                .join(sources, "checksum")
-               .dropDuplicates(["checksum", "path"])
                .select("checksum", F.lit("relink").alias("action"),
                        F.col("source").alias("src"), F.col("path").alias("dst"),
                        F.lit(None).cast("string").alias("reason"), F.lit(0).alias("phase")))

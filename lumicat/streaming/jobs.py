@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lumicat import schemas
 from lumicat.functions.media import is_media
-from lumicat.jobs.snapshots import exists, latest_snapshot, new_snapshot_folder, publish
-from lumicat.operators.catalog import record_paths, upsert_files
-from lumicat.operators.objects import annotate_objects, filter_media, pick_order
-
-LOG_COLUMNS = ["scan_id", "resolved_path", "root_rank", "path", "size_bytes", "mtime",
-               "listed_at", "checksum", "content_bytes", "captured_at"]
+from lumicat.jobs.indexing import merge_rows
+from lumicat.jobs.snapshots import exists, latest_snapshot, new_snapshot_folder, publish, read_snapshot
+from lumicat.operators.objects import index_rows
 
 
 def read_listings(spark: SparkSession, source: str, name_glob: str | None = None,
@@ -55,26 +52,6 @@ def _run(query_builder, checkpoint: str, state_partitions: int | None = None) ->
 
 # -- indexing -----------------------------------------------------------------
 
-def index_log_rows(listings: DataFrame) -> DataFrame:
-    """Media rows with checksum and capture time (null checksum when
-    unreadable): what indexing needs from the bytes, computed once."""
-    media = filter_media(listings)
-    return annotate_objects(media, readable_only=False).select(*LOG_COLUMNS)
-
-
-def catalog_from_log(log: DataFrame, files: DataFrame, file_paths: DataFrame
-                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The catalog after every logged row: the same merge as batch indexing,
-    over the rows logged so far, so arrival order never matters."""
-    picked = log.groupBy("scan_id", "resolved_path").agg(
-        F.min_by(F.struct(*LOG_COLUMNS[2:]), pick_order(F.col("checksum").isNull())).alias("r"))
-    batch = picked.select("scan_id", "resolved_path", "r.*").filter(F.col("checksum").isNotNull())
-    errors = (log.filter(F.col("checksum").isNull()).select("scan_id", "root_rank", "path").distinct()
-              .select("scan_id", "root_rank", "path", F.lit("read").alias("stage"),
-                      F.lit("content could not be read").alias("message")))
-    return upsert_files(files, batch), record_paths(file_paths, batch), errors
-
-
 def stream_index_objects(spark: SparkSession, listings: DataFrame, files: DataFrame,
                          file_paths: DataFrame, out: str) -> dict[str, DataFrame]:
     """Index listings as they arrive. Each micro-batch appends its hashed rows
@@ -85,17 +62,16 @@ def stream_index_objects(spark: SparkSession, listings: DataFrame, files: DataFr
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_epoch_folder(log_root, batch_id))
         log = spark.read.parquet(log_root)
-        new_files, new_paths, errors = catalog_from_log(log, files, file_paths)
+        new_files, new_paths, errors = merge_rows(log, files, file_paths)
         publish(spark, {"files": new_files, "file_paths": new_paths, "errors": errors},
                 new_snapshot_folder(catalog_root))
 
-    _run(index_log_rows(listings).writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    _run(index_rows(listings).writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
     folder = latest_snapshot(spark, catalog_root)
     if folder is None:
         return publish(spark, {"files": files, "file_paths": file_paths,
                                "errors": spark.createDataFrame([], schemas.ERRORS)},
                        new_snapshot_folder(catalog_root))
-    from lumicat.jobs.snapshots import read_snapshot
     return read_snapshot(spark, folder, ["files", "file_paths", "errors"])
 
 

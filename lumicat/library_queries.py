@@ -510,6 +510,29 @@ def orphan_store_files(spark, folder):
     return insights.orphan_store_files(_store(t), t.catalog_files, t.scans)
 
 
+def capture_gaps(spark, folder):
+    """Per stored content, months between its capture time and its oldest stored copy."""
+    t = _t(spark, folder)
+    return insights.capture_gaps(t.catalog_files, _store(t))
+
+
+def silent_changes(spark, folder):
+    """Files whose bytes changed although their modification time did not."""
+    return insights.silent_changes(_t(spark, folder).media_objects)
+
+
+def single_root_contents(spark, folder):
+    """Contents stored under only one scanned root."""
+    t = _t(spark, folder)
+    return insights.single_root_contents(_store(t), t.scans)
+
+
+def overwritten_files(spark, folder):
+    """Stored files that organizing would overwrite with another content's bytes."""
+    state, plan = _organize_inputs(_t(spark, folder))
+    return checks.overwritten_files(plan, state.store)
+
+
 def plan_summary(spark, folder):
     """Per action and reason of the organize plan: rows, bytes written and bytes freed."""
     state, plan = _organize_inputs(_t(spark, folder))

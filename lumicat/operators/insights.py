@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lumicat.functions.dates import month_text, parse_exif_datetime
 from lumicat.functions.exif import exif_dates
 from lumicat.functions.media import MEDIA_EXTENSIONS, MEDIA_FILTER_SQL, is_media, suffix
-from lumicat.functions.paths import strip_trailing_slashes
+from lumicat.functions.paths import ancestor_dirs, strip_trailing_slashes
 from lumicat.functions.text import nfc
 from lumicat.operators.layout import under_dirs
-from lumicat.operators.objects import annotate_objects, distinct_objects, filter_media
+from lumicat.operators.objects import annotate_objects, filter_media, pick_readable
 from lumicat.operators.store import stored_files
 
 TAG_ORIGINAL = 36867
@@ -132,11 +132,11 @@ def scan_diff(objects: DataFrame, old_scan: int, new_scan: int, prefix: str) ->
     rows = annotate_objects(
         objects.filter(F.col("scan_id").isin(old_scan, new_scan)
                        & F.col("path").startswith(prefix)), with_dates=False)
-    per = rows.groupBy("scan_id", "path").agg(
-        F.max_by("checksum", F.struct("root_rank", "listed_at")).alias("checksum"))
-    old = per.filter(F.col("scan_id") == old_scan).select("path", F.col("checksum").alias("old_checksum"))
-    new = per.filter(F.col("scan_id") == new_scan).select("path", F.col("checksum").alias("new_checksum"))
-    both = old.join(new, "path", "full")
+    def checksum_in(scan: int):
+        return F.max_by("checksum", F.when(F.col("scan_id") == scan, F.struct("root_rank", "listed_at")))
+
+    both = rows.groupBy("path").agg(checksum_in(old_scan).alias("old_checksum"),
+                                    checksum_in(new_scan).alias("new_checksum"))
     change = (F.when(F.col("old_checksum").isNull(), "added")
               .when(F.col("new_checksum").isNull(), "removed")
               .when(F.col("old_checksum") != F.col("new_checksum"), "changed")
@@ -147,9 +147,8 @@ def scan_diff(objects: DataFrame, old_scan: int, new_scan: int, prefix: str) ->
 def exif_mtime_disagreement(objects: DataFrame, min_days: int = 365) -> DataFrame:
     """Deduplicated media rows whose valid EXIF time and modification time
     lie more than ``min_days`` apart."""
-    rows = distinct_objects(filter_media(objects)).filter(
-        F.col("content").isNotNull() & F.col("mtime").isNotNull())
-    dated = annotate_objects(rows).filter(F.col("exif_time").isNotNull())
+    dated = pick_readable(annotate_objects(filter_media(objects))).filter(
+        F.col("mtime").isNotNull() & F.col("exif_time").isNotNull())
     diff = F.abs(F.expr("timestampdiff(MICROSECOND, exif_time, mtime)"))
     return dated.filter(diff > F.lit(min_days * MICROS_PER_DAY)).select(
         "scan_id", "path", "exif_time", "mtime",
@@ -395,3 +394,67 @@ FROM f JOIN firsts x USING (checksum) GROUP BY 1""")
 ORPHAN_STORE_FILES_SQL = _with_store(_ROOTS_SQL + """
 SELECT path, root, checksum, size_bytes FROM owned
 WHERE checksum NOT IN (SELECT checksum FROM catalog_files)""")
+
+
+def capture_gaps(files: DataFrame, store: DataFrame) -> DataFrame:
+    """Per stored content, the calendar months from its capture time to the
+    modification time of its oldest stored copy. Large gaps hint at imports
+    with a wrong date; undated contents keep a row with null months."""
+    oldest = stored_files(store).groupBy("checksum").agg(F.min("mtime").alias("oldest_mtime"))
+
+    def months(time):
+        return F.year(time) * 12 + F.month(time)
+
+    return files.join(oldest, "checksum").select(
+        "checksum", F.col("timestamp").alias("captured_at"), "oldest_mtime",
+        (months("oldest_mtime") - months("timestamp")).cast("long").alias("months"))
+
+
+def silent_changes(objects: DataFrame) -> DataFrame:
+    """Files read with different bytes under one modification time, with all
+    their checksums and the first one read: a sign of damage that a backup
+    would spread."""
+    read = objects.filter(F.col("content").isNotNull() & F.col("mtime").isNotNull()).select(
+        F.col("resolved_path").alias("path"), "mtime", F.sha2("content", 256).alias("checksum"),
+        F.struct("scan_id", "listed_at").alias("seen"))
+    versions = read.groupBy("path", "mtime", "checksum").agg(F.min("seen").alias("seen"))
+    return versions.groupBy("path", "mtime").agg(
+        F.sort_array(F.collect_list("checksum")).alias("checksums"),
+        F.min_by("checksum", F.struct("seen", "checksum")).alias("first_checksum")).filter(F.size("checksums") > 1)
+
+
+def single_root_contents(store: DataFrame, scans: DataFrame) -> DataFrame:
+    """Contents whose stored files all lie under one scanned root, which are
+    lost with that drive. A root inside another is the same place, and files
+    under no root share one further place, null."""
+    roots = scan_roots(scans).select("dir", F.col("dir").alias("root"))
+    # Of nested roots the outermost is the smallest string.
+    placed = (stored_files(store).withColumn("dir", F.explode_outer(ancestor_dirs(F.col("path"))))
+              .join(roots, "dir", "left")
+              .groupBy("checksum", "path", "size_bytes").agg(F.struct(F.min("root").alias("root")).alias("place")))
+    return (placed.groupBy("checksum").agg(
+        F.min("place").alias("place"), F.max("place").alias("other"), F.count(F.lit(1)).alias("copies"),
+        F.min("path").alias("path"), F.max("size_bytes").alias("size_bytes"))
+        .filter(F.col("place") == F.col("other"))
+        .select("checksum", "place.root", "copies", "path", "size_bytes"))
+
+
+CAPTURE_GAPS_SQL = _with_store("""
+o AS (SELECT checksum, min(mtime) AS oldest_mtime FROM store WHERE kind = 'file' GROUP BY checksum)
+SELECT f.checksum, f.timestamp AS captured_at, o.oldest_mtime,
+       datediff('month', f.timestamp, o.oldest_mtime) AS months
+FROM catalog_files f JOIN o USING (checksum)""")
+
+SILENT_CHANGES_SQL = """
+WITH r AS (SELECT resolved_path AS path, mtime, sha256(content) AS c, scan_id, listed_at
+           FROM media_objects WHERE content IS NOT NULL AND mtime IS NOT NULL)
+SELECT path, mtime, list_sort(list(DISTINCT c)) AS checksums,
+       first(c ORDER BY scan_id, listed_at, c) AS first_checksum
+FROM r GROUP BY path, mtime HAVING count(DISTINCT c) > 1"""
+
+SINGLE_ROOT_CONTENTS_SQL = _with_store("""
+f AS (SELECT *, (SELECT min(regexp_replace(s.root, '/+$', '')) FROM scans s
+                 WHERE starts_with(store.path, regexp_replace(s.root, '/+$', '') || '/')) AS root
+      FROM store WHERE kind = 'file' AND checksum IS NOT NULL)
+SELECT checksum, min(root) AS root, count(*) AS copies, min(path) AS path, max(size_bytes) AS size_bytes
+FROM f GROUP BY checksum HAVING count(DISTINCT coalesce(root, 'none')) = 1""")

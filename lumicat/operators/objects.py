@@ -136,9 +136,9 @@ def index_rows(objects: DataFrame) -> DataFrame:
 
 
 def pick_readable(rows: DataFrame) -> DataFrame:
-    """Of ``index_rows``, the row ``distinct_objects`` picks for each
+    """Of annotated media rows, the one ``distinct_objects`` picks for each
     ``(scan_id, resolved_path)`` that could be read."""
-    keep = [c for c in INDEX_COLUMNS if c not in ("scan_id", "resolved_path")]
+    keep = [c for c in rows.columns if c not in ("scan_id", "resolved_path")]
     picked = rows.filter(F.col("checksum").isNotNull()).groupBy("scan_id", "resolved_path").agg(
         F.min_by(F.struct(*keep), pick_order(F.lit(False))).alias("row"))
     return picked.select("scan_id", "resolved_path", "row.*")

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from lumicat.functions.media import is_media
+from lumicat.operators.objects import annotate_objects, filter_media
 from lumicat.session import cut_lineage
 
 STORE_COLUMNS = ["path", "kind", "link_target", "checksum", "size_bytes", "mtime"]
@@ -55,12 +55,12 @@ def store_from_listing(objects: DataFrame) -> DataFrame:
     """A store built from the latest listing of each path alone: a file row
     per resolved path and a link row wherever a listed path differs from
     its resolved path and is not itself a resolved path."""
-    media = objects.filter(is_media(F.col("path")) & F.col("content").isNotNull())
-    latest_scan = media.groupBy("path").agg(F.max("scan_id").alias("scan_id"))
-    rows = (media.join(latest_scan, ["path", "scan_id"], "left_semi")
-            .select("path", "resolved_path", "mtime", "listed_at",
-                    F.sha2(F.col("content"), 256).alias("checksum"),
-                    F.octet_length(F.col("content")).cast("long").alias("size_bytes")))
+    hashed = annotate_objects(filter_media(objects), with_dates=False)
+    # From here on there are no bytes, and a path has at most a few rows.
+    places = hashed.groupBy("path", "scan_id", "resolved_path").agg(F.max(F.struct(
+        "listed_at", "checksum", F.col("content_bytes").alias("size_bytes"), "mtime")).alias("r"))
+    rows = (places.withColumn("latest", F.max("scan_id").over(Window.partitionBy("path")))
+            .filter("scan_id = latest").select("path", "resolved_path", "r.*"))
     files = rows.groupBy(F.col("resolved_path").alias("path")).agg(
         F.max_by(F.struct("checksum", "size_bytes", "mtime"), "listed_at").alias("f"))
     files = files.select("path", F.lit("file").alias("kind"),

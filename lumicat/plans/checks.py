@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from lumicat.operators.store import STORE_COLUMNS, stored_files
+from lumicat.operators.store import BUILD_STORE_SQL, STORE_COLUMNS, stored_files
 from lumicat.plans.apply import apply_plan
+from lumicat.plans.organize import PLAN_ORGANIZE_SQL
 from lumicat.session import cut_lineage
 
 
@@ -60,3 +61,28 @@ def round_trip_findings(file_paths: DataFrame, store_before: DataFrame,
     rows = paths.join(before, "path").join(after, "path", "left")
     return rows.filter(~F.col("checksum_before").eqNullSafe(F.col("checksum_after"))) \
         .select("path", "checksum_before", "checksum_after")
+
+
+def overwritten_files(plan: DataFrame, store: DataFrame) -> DataFrame:
+    """Stored files that a plan's moves would replace with another content's
+    bytes, and whether each is the last copy of its own (null when its bytes
+    were never read). Files that the plan itself moves away are safe."""
+    moves = plan.filter("action = 'move'")
+    copies = stored_files(store).groupBy(F.col("checksum").alias("stored_checksum")).agg(
+        (F.count(F.lit(1)) == 1).alias("last_copy"))
+    return (store.filter("kind = 'file'").select("path", F.col("checksum").alias("stored_checksum"))
+            .join(moves.select(F.col("dst").alias("path"), F.col("checksum").alias("incoming_checksum")), "path")
+            .filter(~F.col("stored_checksum").eqNullSafe(F.col("incoming_checksum")))
+            .join(moves.select(F.col("src").alias("path")), "path", "left_anti")
+            .join(copies, "stored_checksum", "left")
+            .select("path", "stored_checksum", "incoming_checksum", "last_copy"))
+
+
+OVERWRITTEN_FILES_SQL = f"""
+WITH plan AS ({PLAN_ORGANIZE_SQL}), now AS ({BUILD_STORE_SQL})
+SELECT n.path, n.checksum AS stored_checksum, p.checksum AS incoming_checksum,
+       CASE WHEN n.checksum IS NOT NULL THEN
+         (SELECT count(*) FROM now o WHERE o.kind = 'file' AND o.checksum = n.checksum) = 1 END AS last_copy
+FROM now n JOIN plan p ON p.action = 'move' AND p.dst = n.path
+WHERE n.kind = 'file' AND n.checksum IS DISTINCT FROM p.checksum
+  AND n.path NOT IN (SELECT src FROM plan WHERE action = 'move')"""

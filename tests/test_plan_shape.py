@@ -28,6 +28,10 @@ def _output(node):
 
 CASES = {
     "index_batch": lambda t: objects.index_batch(t.media_objects),
+    "store_from_listing": lambda t: store.store_from_listing(t.media_objects),
+    "exif_mtime_disagreement": lambda t: insights.exif_mtime_disagreement(t.media_objects),
+    "scan_diff": lambda t: insights.scan_diff(t.media_objects, 1, 2, "/vol/photos/"),
+    "silent_changes": lambda t: insights.silent_changes(t.media_objects),
     "build_store": lambda t: store.build_store(t.store_entries, t.media_objects),
     "most_copied_contents": lambda t: insights.most_copied_contents(t.media_objects),
     "scan_statistics": lambda t: insights.scan_statistics(t.scans, t.media_objects),
@@ -42,10 +46,7 @@ def test_bytes_never_shuffled(spark, name):
     exchanges = [n for n in _nodes(plan) if "Exchange" in n.nodeName()]
     assert exchanges, "expected at least one shuffle"
     for ex in exchanges:
-        if "content" in _output(ex):
-            # Only the round-robin spread of a listing scanned as fewer
-            # partitions than there are cores may carry bytes.
-            assert "RoundRobinPartitioning" in ex.simpleString(100), f"{name}: {ex.simpleString(100)}"
+        assert "content" not in _output(ex), f"{name}: {ex.simpleString(100)}"
 
 
 def test_catalog_scans_are_pruned(spark):

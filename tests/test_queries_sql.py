@@ -6,7 +6,7 @@ import pytest
 from lumicat import library_queries as q
 from lumicat.jobs import library
 from lumicat.operators import catalog, insights, layout, objects, store
-from lumicat.plans import organize, revert
+from lumicat.plans import checks, organize, revert
 from tests.conftest import data_folder, duck_for, duck_rows, spark_rows
 
 CHECKED = {
@@ -63,6 +63,10 @@ CHECKED = {
     "revert_library": (q.revert_library, library.REVERT_LIBRARY_SQL),
     "recover_library": (q.recover_library, library.RECOVER_LIBRARY_SQL),
     "stale_link_flags": (q.stale_link_flags, store.STALE_LINK_FLAGS_SQL),
+    "capture_gaps": (q.capture_gaps, insights.CAPTURE_GAPS_SQL),
+    "silent_changes": (q.silent_changes, insights.SILENT_CHANGES_SQL),
+    "single_root_contents": (q.single_root_contents, insights.SINGLE_ROOT_CONTENTS_SQL),
+    "overwritten_files": (q.overwritten_files, checks.OVERWRITTEN_FILES_SQL),
 }
 
 # store_from_listing leaves ties among repeated rows open, which the table

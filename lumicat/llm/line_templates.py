@@ -9,21 +9,32 @@ of words. Every leaf is a template. A line reaches a few leaves only, so
 templates are counted by grouping, in any order, and no leaf is ever gathered.
 
 Documents that are copies of each other share all their lines. To leave those
-to deduplication of whole documents, a template must also come from mostly
-different surroundings: documents are told apart by the smallest hash among
-their lines, which copies nearly always share.
+to deduplication of whole documents, a template must also come from enough
+different surroundings: the lines of a document that are its own. Lines of an
+edited copy look like its own, but most of their phrases are found in the other
+copies too, so such documents do not count, nor do those with hardly any line of
+their own.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lumicat.llm.common import written
+from lumicat.llm.passages import run_hashes, word_hashes
 
 BLOCKS = 3
 LEADING = 2
 #: Shorter lines are matched whole: one field would be too much of them.
 FEWEST_FOR_WILDCARD = 8
+#: Phrases by which a document's own lines are compared with other documents,
+#: and the share of them that may be found in many.
+PHRASES = 64
+MOST_SHARED = 0.25
+#: Of a copy, fewer lines than this share are its own.
+LEAST_OWN = 0.2
 
 
 def line_templates(line: Column) -> Column:
@@ -46,13 +57,11 @@ def _leaves(tokens: Column) -> Column:
         n < FEWEST_FOR_WILDCARD, F.array(exact)).otherwise(F.array(exact, *general))
 
 
-def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_documents: int = 10,
-                         least_variety: float = 0.5) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_documents: int = 10) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text_col``.
 
-    A template recurs when at least ``least_documents`` documents have it and
-    the number of different surroundings it is found in is at least
-    ``least_variety`` times the number of documents. All other columns, rows
+    A template recurs when it is found in at least ``least_documents`` different
+    surroundings, however many copies of a document have it too. All other columns, rows
     and lines stay as they are; a text may become empty. A null text stays
     null. Lines end at ``\\n``. ``dropped_lines``, an array of the lines taken
     out, is added; a column of that name is replaced.
@@ -61,18 +70,33 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_document
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("all")), "lines-in")
     lines = F.split(F.col("all").getField(text_col), "\n")
     parsed = written(rows.select("row", F.transform(lines, line_templates).alias("leaves")), "leaves")
-    surroundings = F.array_min(F.transform("leaves", lambda leaves: F.get(leaves, F.lit(0))))
-    found = parsed.select(F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf"), surroundings.alias("near"))
-    recurring = written(
-        found.groupBy("leaf", "near").agg(F.count(F.lit(1)).alias("n")).groupBy("leaf").agg(
-            F.sum("n").alias("documents"), F.count(F.lit(1)).alias("variety")).filter(
-            (F.col("documents") >= least_documents)
-            & (F.col("variety") >= least_variety * F.col("documents"))).select("leaf"), "recurring")
-    # Only the numbers of the lines that go travel back to the texts.
-    gone = written(
+    frequent = written(
+        parsed.select(F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf")).groupBy("leaf").agg(
+            F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= least_documents).select("leaf"), "frequent")
+    # Only the numbers of the shared lines travel back to the texts.
+    shared = written(
         parsed.select("row", F.posexplode("leaves").alias("line", "own")).select(
-            "row", "line", F.explode("own").alias("leaf")).join(recurring, "leaf").groupBy("row").agg(
-            F.collect_set("line").alias("gone")), "gone")
+            "row", "line", F.explode("own").alias("leaf")).join(frequent, "leaf"), "shared-lines")
+
+    @F.pandas_udf("array<long>")
+    def phrases(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: np.unique(run_hashes(word_hashes(t)))[:PHRASES].view(np.int64))
+
+    per_row = shared.groupBy("row").agg(F.collect_set("line").alias("lines"))
+    own = F.filter(lines, lambda x, i: ~F.array_contains("lines", i) & x.rlike(r"\S"))
+    near = written(rows.join(per_row, "row").select("row", "lines", own.alias("own")).filter(
+        (F.size("own") > 0) & (F.size("own") >= LEAST_OWN * (F.size("own") + F.size("lines")))).select(
+        "row", F.array_join("own", "\n").alias("own")).select(
+        "row", F.xxhash64("own").alias("near"), phrases("own").alias("phrases")), "surroundings")
+    each = near.select("row", F.explode("phrases").alias("phrase"))
+    common = each.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents)
+    copies = each.join(common, "phrase").groupBy("row").agg(F.count(F.lit(1)).alias("common")).join(near, "row").filter(
+        F.col("common") > MOST_SHARED * F.size("phrases")).select("row")
+    recurring = written(
+        shared.select("row", "leaf").join(near.join(copies, "row", "left_anti").select("row", "near"), "row").select(
+            "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
+            F.col("variety") >= least_documents).select("leaf"), "recurring")
+    gone = written(shared.join(recurring, "leaf").groupBy("row").agg(F.collect_set("line").alias("gone")), "gone")
     out = rows.join(gone, "row", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
     text = F.when(F.size("gone") == 0, F.col("all").getField(text_col)).otherwise(
         F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n"))

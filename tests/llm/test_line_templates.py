@@ -25,6 +25,25 @@ def test_rare_lines_and_copied_documents_stay(spark):
     assert {d: r.text for d, r in cleaned(spark, rows).items()} == dict(rows)
 
 
+def test_shared_lines_go_whatever_else_a_document_holds(spark):
+    block = [f"{prose(900 + i, 9)[:-1]} as the licence says" for i in range(10)]
+    notices = [f"{prose(800 + i, 9)[:-1]} on every page" for i in range(12)]
+    rows = [(i, "\n".join([prose(i, 50), *block])) for i in range(30)]
+    rows += [(100 + i, f"{prose(100 + i, 10)}\n{notices[i % 12]}") for i in range(240)]
+    copied = f"{prose(77, 200)}\n{notices[0]}"
+    got = cleaned(spark, rows + [(1000 + i, copied) for i in range(60)])
+    assert all(got[i].text == prose(i, 50) for i in range(30))
+    assert all(got[100 + i].text == prose(100 + i, 10) for i in range(240))
+    assert all(got[1000 + i].text == prose(77, 200) for i in range(60))
+
+
+def test_copies_with_edited_lines_stay(spark):
+    lines = prose(5, 300).split("\n")
+    rows = [(i, "\n".join(lines[:i % 30] + [prose(600 + i, 10)] + lines[i % 30 + 1:])) for i in range(200)]
+    rows += [(200 + i, "\n".join(lines).replace(lines[i % 30], lines[i % 30][:-1] + "ed" * (1 + i // 30))) for i in range(200)]
+    assert {d: r.text for d, r in cleaned(spark, rows).items()} == dict(rows)
+
+
 def test_odd_rows_are_returned_whole(spark):
     got = drop_recurring_lines(frame(spark, ODD_ROWS)).collect()
     assert sorted(((r.doc_id, r.text, r.print, r.n) for r in got), key=repr) == sorted(

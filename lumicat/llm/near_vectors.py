@@ -5,7 +5,8 @@ give the first lists; then the neighbours of every vector are compared with each
 other, and lists are improved until few change. An audit compares a small
 sample with all vectors and asks for further rounds while recall is too low.
 A list full of links is saturated: it is enlarged to the vector's whole linked
-group, which is compared part by part, and only counts are kept.
+group, which is compared part by part, and only counts are kept. Links that lead
+out of such a group are looked for among vectors of other groups only.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def unit_rows(vectors: list[bytes]) -> np.ndarray:
 def compare_groups(members: DataFrame, neighbours: int) -> DataFrame:
     """Compare the vectors of each ``place`` with each other and return pairs
     ``(a, b, cosine)``: for every member its nearest, where they are nearer
-    than ``worst``, the last of its present list. A crowded place is split."""
+    than ``worst``, the last of its present list. A crowded place is split.
+    Members of equal ``root``, if there is such a column, are not compared."""
     crowded = members.groupBy("place").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > GROUP)
     dealt = members.join(crowded, "place", "left").withColumn("slot", F.coalesce(
         F.pmod(F.xxhash64("node", "place"), F.ceil(F.col("n") / GROUP)), F.lit(0)).cast("int")).drop("n")
@@ -48,6 +50,9 @@ def compare_groups(members: DataFrame, neighbours: int) -> DataFrame:
                 node, rows = group["node"].to_numpy(), unit_rows(group["vector"].tolist())
                 cosine = rows @ rows.T
                 np.fill_diagonal(cosine, -2)
+                if "root" in group:
+                    root = group["root"].to_numpy()
+                    cosine[root[:, None] == root] = -2
                 k = min(neighbours, len(node) - 1)
                 near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
                 found = np.take_along_axis(cosine, near, axis=1)
@@ -94,6 +99,22 @@ def neighbour_places(nodes: DataFrame, lists: DataFrame, neighbours: int) -> Dat
     return around.join(written(known, "known"), "node")
 
 
+def linked_groups(nodes: DataFrame, lists: DataFrame, threshold: float, neighbours: int, planes: int, trees: int,
+                  seed: int) -> DataFrame:
+    """``(node, root)`` of all linked vectors. Those whose lists are full of links
+    are compared across groups until no two groups are linked any more."""
+    links = lists.filter(F.col("cosine") >= threshold).select("a", "b")
+    full = written(nodes.join(lists.filter((F.col("nth") == neighbours) & (F.col("cosine") >= threshold)).select(
+        F.col("a").alias("node")), "node"), "full")
+    while True:
+        roots = written(connected_components(links), "roots")
+        members = plane_places(full, planes, trees, seed).withColumn("worst", F.lit(threshold - 1e-9)).join(roots, "node")
+        across = written(compare_groups(members, neighbours).filter(F.col("cosine") >= threshold).select("a", "b"), "across")
+        if across.isEmpty():
+            return roots
+        links, seed = links.unionByName(across), seed + 1
+
+
 def link_counts(nodes: DataFrame, roots: DataFrame, threshold: float, part_rows: int) -> DataFrame:
     """``(node, links)``: vectors of its group that each node is linked with."""
     grouped = nodes.join(roots, "node").select("root", "space", "node", "vector", "copies")
@@ -180,7 +201,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         if done > 1:  # recall was too low: look in new places as well
             pairs = pairs.unionByName(compare_groups(plane_places(nodes, planes, trees, done), neighbours))
         lists = written(nearest_lists(lists.select("a", "b", "cosine").unionByName(pairs), neighbours), "lists")
-        roots = written(connected_components(lists.filter(F.col("cosine") >= threshold).select("a", "b")), "roots")
+        roots = linked_groups(nodes, lists, threshold, neighbours, planes, trees, 1000 * done)
         links = written(link_counts(nodes, roots, threshold, part_rows), "link-counts")
         if audit(nodes, links, threshold) >= least_recall:
             break

@@ -31,5 +31,13 @@ def test_links_match_all_pairs(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (links, root[i], root[i] == i)
 
 
+def test_tight_groups_linked_with_each_other_are_one(spark):
+    rng = np.random.default_rng(4)
+    left, right = np.eye(16)[0], np.eye(16)[0] + 0.17 * np.eye(16)[1]
+    vectors = np.repeat([left, right], 20, axis=0) + rng.standard_normal((40, 16)) * 1e-4
+    table = spark.createDataFrame([(i, v.tolist(), 0, 1, "x", "y") for i, v in enumerate(vectors)], SCHEMA)
+    assert {(r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {(39, 0)}
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -140,8 +140,8 @@ def link_counts(nodes: DataFrame, roots: DataFrame, threshold: float, part_rows:
 
 
 def audit(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the links of up to ``AUDITED`` vectors that ``links`` has,
-    found by comparing these with all vectors."""
+    """Share of a vector's links that ``links`` has, on average over those of
+    ``AUDITED`` vectors that have any, found by comparing these with all vectors."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED).select(
         "node", "space", "vector", "copies").collect()
     spaces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -160,8 +160,9 @@ def audit(nodes: DataFrame, links: DataFrame, threshold: float) -> float:
 
     true = nodes.select("node", "space", "vector", "copies").mapInPandas(compare, "node long, true long").groupBy(
         "node").agg(F.sum("true").alias("true"))
-    found = true.join(links, "node", "left").agg(F.sum("true").alias("true"), F.sum("links").alias("links")).first()
-    return (found.links or 0) / found.true if found.true else 1.0
+    found = true.filter(F.col("true") > 0).join(links, "node", "left").agg(
+        F.avg(F.coalesce("links", F.lit(0)) / F.col("true")).alias("recall")).first()
+    return 1.0 if found.recall is None else found.recall
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -174,7 +175,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     included) and ``kept`` (whether it is that one). Vectors that are null,
     empty, zero or hold a null or non-finite component, and those of null label,
     are linked with nothing. Vectors of different length are never compared.
-    Equal vectors are handled as one. Other input columns play no part.
+    Equal vectors are handled as one. Other input columns play no part. Raises
+    RuntimeError when recall stays below ``least_recall`` for ``most_rounds``.
     """
     values = F.col(vector_col).cast("array<double>")
 
@@ -196,15 +198,20 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     pairs = compare_groups(plane_places(nodes, planes, trees, 0), neighbours)
     lists = written(nearest_lists(pairs, neighbours), "lists")
+    before = None
     for done in range(1, most_rounds + 1):
         pairs = compare_groups(neighbour_places(nodes, lists, neighbours), neighbours)
-        if done > 1:  # recall was too low: look in new places as well
+        if done > 1:  # look in new places as well
             pairs = pairs.unionByName(compare_groups(plane_places(nodes, planes, trees, done), neighbours))
         lists = written(nearest_lists(lists.select("a", "b", "cosine").unionByName(pairs), neighbours), "lists")
         roots = linked_groups(nodes, lists, threshold, neighbours, planes, trees, 1000 * done)
         links = written(link_counts(nodes, roots, threshold, part_rows), "link-counts")
-        if audit(nodes, links, threshold) >= least_recall:
+        recall, total = audit(nodes, links, threshold), links.agg(F.sum("links")).first()[0]
+        if recall >= least_recall and total == before:
             break
+        before = total
+    if recall < least_recall:
+        raise RuntimeError(f"only {recall:.1%} of the links were found in {most_rounds} rounds")
 
     groups = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = groups.groupBy("root").agg(F.min("low").alias("component_id"))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lumicat.llm.near_vectors import near_duplicate_vectors
+from lumicat.llm.near_vectors import audit, near_duplicate_vectors
 from tests.llm.test_duplicates import reachable
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node int, root string, vector string"
@@ -39,5 +39,12 @@ def test_tight_groups_linked_with_each_other_are_one(spark):
     assert {(r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {(39, 0)}
 
 
+def test_audit_sees_small_groups_beside_a_large_one(spark):
+    rows = [(2 * i + j, 1, np.eye(8)[i].tobytes(), 10**6 if i == 0 else 1) for i in range(8) for j in range(2)]
+    nodes = spark.createDataFrame(rows, "node long, space long, vector binary, copies long")
+    links = spark.createDataFrame([(0, 10**6), (1, 10**6)], "node long, links long")
+    assert audit(nodes, links, 0.98) == 1 / 8
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -22,6 +22,8 @@ PIECE = 1024
 #: Pieces that advance together.
 _PIECES_AT_ONCE = 4096
 UNKNOWN = "und"
+#: Places of a long training text from which characters are taken.
+PLACES = 5
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -149,11 +151,18 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                   sample_texts: int = 40, sample_chars: int = 30_000) -> CrossParser:
     """Learn each language of ``lang_col`` from at most ``sample_texts`` texts
     picked by a hash of the id, and at most ``sample_chars`` characters in all,
-    taken evenly from the start of each."""
+    taken evenly from each. A longer text gives ``PLACES`` pieces, picked by the
+    same hash and spread over all of it, so that a common header is not all
+    that is learned."""
     share = sample_chars // sample_texts
+    text, piece = F.col(text_col), max(share // PLACES, 1)
+    part = F.length(text) / PLACES
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: text.substr(
+        (1 + i * part + F.pmod(F.xxhash64(F.col(id_col), i), F.lit(1000)) / 1000 * (part - piece)).cast("int"),
+        F.lit(piece))), "\n")
     rows = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col)).alias("order"),
-        F.substring(F.col(text_col), 1, share).alias("text"))
+        F.when(F.length(text) <= share, text).otherwise(spread).alias("text"))
     first = Window.partitionBy("lang").orderBy("order", "text")
     sample: dict[str, list] = {}
     for row in rows.withColumn("place", F.row_number().over(first)).filter(

@@ -75,6 +75,14 @@ def test_language_of_held_out_and_odd_texts(spark):
         assert (r.language.lang == "und") == (not any(map(str.isalpha, r.text or "")))
 
 
+def test_a_common_header_is_not_what_is_learned(spark):
+    header = " ".join(invented("xa", 500 + i) for i in range(5))
+    rows = [(i, header + " ".join(invented(lang, 50 * i + j) for j in range(20)), lang) for lang in SYLLABLES for i in range(10)]
+    model = fit_languages(frame(spark, rows, "doc_id long, text string, lang string"))
+    texts = [(lang, invented(lang, 2000 + i)) for lang in SYLLABLES for i in range(10)]
+    assert model.predict([t for _, t in texts])[0] == [lang for lang, _ in texts]
+
+
 def test_no_training_text_gives_unknown(spark):
     model = fit_languages(frame(spark, [], "doc_id long, text string, lang string"))
     assert {r.language.lang for r in predict_languages(frame(spark, ODD_ROWS), model).collect()} == {"und"}

@@ -15,7 +15,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: Byte pairs, then words equal to the one before, then words seen before.
 _PAIRS = 1 << 16
@@ -94,15 +94,20 @@ def id_remainder(id_col: Column, modulus: int) -> Column:
     return F.crc32(id_col.cast("string").cast("binary")) % modulus
 
 
+def label_sample(labels: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
+    """``(id, label)`` of up to ``per_label`` rows of label 0 and as many of
+    label 1, lowest hash first. No task hands on more rows than that."""
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("id IS NOT NULL")
+    bad, good = (rows.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1))
+    return bad.unionByName(good)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", sample_per_label: int = 1500, dimensions: int = 32,
                 neighbours: int = 15) -> LatentVotes:
     """Learn from at most ``sample_per_label`` texts of label 0 and as many of
     label 1, picked by a hash of the id. Only their term counts are gathered."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter(
-        F.col("label").isin(0, 1) & F.col("id").isNotNull()).withColumn(
-        "place", F.row_number().over(order)).filter(F.col("place") <= sample_per_label).select("id", "label")
+    picked = label_sample(labels, id_col, label_col, sample_per_label)
 
     @F.pandas_udf("binary")
     def sparse(texts: pd.Series) -> pd.Series:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from lumicat.llm.language_id import PIECE, CrossParser, fit_languages, predict_languages, suffix_automaton
-from lumicat.llm.quality import fit_quality, quality_scores
+from lumicat.llm.quality import fit_quality, label_sample, quality_scores
 from tests.llm.rows import ODD_ROWS, frame, prose
 
 SYLLABLES = {"xa": "ka lo mi tu", "yb": "sch ber ung ein", "zc": "éa ou que ñi"}
@@ -29,6 +29,14 @@ def test_quality_of_held_out_texts(spark):
     assert len(odd) == len(ODD_ROWS) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_label_sample_is_merged_from_short_lists(spark):
+    labels = spark.range(5000).selectExpr("id AS doc_id", "int(id % 3) AS quality")
+    picked = label_sample(labels, "doc_id", "quality", 1500)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+    assert sorted((r.label, r["count"]) for r in picked.groupBy("label").count().collect()) == [(0, 1500), (1, 1500)]
+
+
 def test_quality_without_labels_is_neutral(spark):
     labels = frame(spark, [], "doc_id long, quality int")
     scored = quality_scores(frame(spark, ODD_ROWS), fit_quality(frame(spark, ODD_ROWS), labels))

@@ -13,6 +13,7 @@ from lumicat.llm.line_templates import drop_recurring_lines
 from lumicat.llm.near_vectors import near_duplicate_vectors
 from lumicat.llm.packing import pack_documents
 from lumicat.llm.passages import repeated_passages
+from lumicat.llm.phrases import collocations
 from lumicat.llm.quality import fit_quality, id_remainder, quality_scores
 from lumicat.llm.simhash import simhash_groups
 from lumicat.llm.source_mixing import mix_sources
@@ -76,3 +77,8 @@ def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines whose template recurs, and those lines."""
     return drop_recurring_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most fixed phrases of two or three words in each language."""
+    return collocations(read_table(spark, folder, "documents"), least=10, top=2000)

@@ -17,6 +17,7 @@ from lumicat.llm.phrases import collocations
 from lumicat.llm.quality import fit_quality, id_remainder, quality_scores
 from lumicat.llm.simhash import simhash_groups
 from lumicat.llm.source_mixing import mix_sources
+from lumicat.llm.toxicity import fit_toxicity, toxicity_scores
 
 
 def byte_tokenizer() -> str:
@@ -82,3 +83,13 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most fixed phrases of two or three words in each language."""
     return collocations(read_table(spark, folder, "documents"), least=10, top=2000)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document. A third of the ids is held out from
+    learning, so that accuracy can be measured on it."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    remainder = id_remainder(F.col("doc_id"), 3)
+    model = fit_toxicity(docs, labels.filter(remainder != 1))
+    return toxicity_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", (remainder == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

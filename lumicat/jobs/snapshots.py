@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``; none when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def new_snapshot_folder(root: str) -> str:
     """A fresh folder name below ``root``, ordered by creation time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -71,11 +77,7 @@ def read_snapshot(spark: SparkSession, folder: str, names: list[str]) -> dict[st
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest published snapshot folder below ``root``, if any."""
-    fs, p = _fs_path(spark, root)
-    if not fs.exists(p):
-        return None
-    folders = sorted(str(s.getPath().toString()) for s in fs.listStatus(p)
-                     if s.isDirectory() and s.getPath().getName().startswith("snapshot-"))
+    folders = sorted(f for f in list_folders(spark, root) if f.rsplit("/", 1)[1].startswith("snapshot-"))
     for folder in reversed(folders):
         if is_published(spark, folder):
             return folder

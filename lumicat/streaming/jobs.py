@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from lumicat import schemas
 from lumicat.functions.media import is_media
-from lumicat.jobs.indexing import merge_rows
-from lumicat.jobs.snapshots import exists, latest_snapshot, new_snapshot_folder, publish, read_snapshot
-from lumicat.operators.objects import index_rows
+from lumicat.jobs.snapshots import exists, new_snapshot_folder, publish
+from lumicat.operators.catalog import record_paths
+from lumicat.operators.objects import index_rows, pick_readable, unreadable_rows
+from lumicat.session import cut_lineage
+from lumicat.streaming.buckets import BucketedState, TableSpec
 
 
 def read_listings(spark: SparkSession, source: str, name_glob: str | None = None,
@@ -52,89 +56,136 @@ def _run(query_builder, checkpoint: str, state_partitions: int | None = None) ->
 
 # -- indexing -----------------------------------------------------------------
 
+# A content's place depends on all its indexed rows and on all rows of the same
+# path, so the rows are kept by file (to tell which row counts), by content and by
+# path.
+_INDEXED = StructType([StructField(name, kind) for name, kind in (
+    ("scan_id", LongType()), ("resolved_path", StringType()), ("root_rank", IntegerType()), ("path", StringType()),
+    ("size_bytes", LongType()), ("mtime", TimestampNTZType()), ("listed_at", TimestampNTZType()),
+    ("checksum", StringType()), ("content_bytes", LongType()), ("captured_at", TimestampNTZType()))])
+_WRITE = StructType([StructField("run", IntegerType()), *[_INDEXED[c] for c in (
+    "scan_id", "root_rank", "path", "checksum", "captured_at", "resolved_path")]])
+INDEX_TABLES = {
+    "objects": TableSpec(_INDEXED, ("resolved_path",)),
+    "contents": TableSpec(_WRITE, ("checksum",)),
+    "places": TableSpec(_WRITE, ("path",)),
+    "errors": TableSpec(schemas.ERRORS, ("scan_id", "root_rank", "path")),
+}
+
+
+def merge_listing(state: BucketedState, rows: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of ``index_rows`` into the state. Only buckets that
+    hold something new or replaced are rewritten; repeated rows change nothing."""
+    rows = cut_lineage(rows.select(*_INDEXED.names))
+    readable = rows.filter(F.col("checksum").isNotNull())
+    old = state.read("objects", state.touched("objects", readable), batch_id)
+    old = old.join(readable.select("scan_id", "resolved_path").distinct(), ["scan_id", "resolved_path"], "left_semi")
+    old = cut_lineage(old.select(*_INDEXED.names))
+    picked = cut_lineage(pick_readable(old.unionByName(readable)).select(*_INDEXED.names))
+    gone, added = cut_lineage(old.exceptAll(picked)), cut_lineage(picked.exceptAll(old))
+    failed = unreadable_rows(rows, "checksum")
+    known = state.read("errors", state.touched("errors", failed), batch_id)
+    failed = cut_lineage(failed.join(known, ["scan_id", "root_rank", "path"], "left_anti"))
+
+    def writes(of: DataFrame) -> DataFrame:
+        return of.select(F.lit(1).alias("run"), *_WRITE.names[1:])
+
+    state.replace(batch_id, {
+        "objects": state.change(batch_id, "objects", gone, added),
+        "contents": state.change(batch_id, "contents", writes(gone), writes(added)),
+        "places": state.change(batch_id, "places", writes(gone), writes(added)),
+        "errors": state.change(batch_id, "errors", failed.limit(0), failed)})
+
+
+def indexed_catalog(state: BucketedState, files: DataFrame, file_paths: DataFrame) -> dict[str, DataFrame]:
+    """The catalog as it stands: ``files`` and ``file_paths`` from before the
+    stream with everything merged since, and the errors."""
+    order = F.struct("run", "scan_id", "root_rank", "path", "checksum", "captured_at")
+    before = files.select(F.lit(0).alias("run"), F.lit(None).cast("long").alias("scan_id"), F.lit(None).cast("int").alias("root_rank"),
+                          F.col("canonical_path").alias("path"), "checksum", F.col("timestamp").alias("captured_at"))
+    contents, places = state.read("contents"), state.read("places")
+    of_content = contents.unionByName(before, True).groupBy("checksum").agg(F.max(order).alias("last")).select("last.*")
+    of_path = places.unionByName(before, True).groupBy("path").agg(F.max(order).alias("last")).select("last.checksum", "path")
+    return {"files": of_content.join(of_path, ["checksum", "path"], "left_semi").select(
+                "checksum", F.col("captured_at").alias("timestamp"), F.col("path").alias("canonical_path")),
+            "file_paths": record_paths(file_paths, contents), "errors": state.read("errors")}
+
+
 def stream_index_objects(spark: SparkSession, listings: DataFrame, files: DataFrame,
-                         file_paths: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Index listings as they arrive. Each micro-batch appends its hashed rows
-    to ``out/log`` and publishes a catalog snapshot below ``out/catalog``;
-    returns the latest snapshot's tables."""
-    log_root, catalog_root = f"{out}/log", f"{out}/catalog"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_epoch_folder(log_root, batch_id))
-        log = spark.read.parquet(log_root)
-        new_files, new_paths, errors = merge_rows(log, files, file_paths)
-        publish(spark, {"files": new_files, "file_paths": new_paths, "errors": errors},
-                new_snapshot_folder(catalog_root))
-
-    _run(index_rows(listings).writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
-    folder = latest_snapshot(spark, catalog_root)
-    if folder is None:
-        return publish(spark, {"files": files, "file_paths": file_paths,
-                               "errors": spark.createDataFrame([], schemas.ERRORS)},
-                       new_snapshot_folder(catalog_root))
-    return read_snapshot(spark, folder, ["files", "file_paths", "errors"])
+                         file_paths: DataFrame, out: str, buckets: int = 64) -> dict[str, DataFrame]:
+    """Index listings as they arrive, into catalog state kept below
+    ``out/state``. Each micro-batch costs as much as the buckets it touches; the
+    catalog is read as a whole once, when everything available is merged, and
+    published below ``out/catalog``. Returns the published tables."""
+    state = BucketedState(spark, f"{out}/state", INDEX_TABLES, buckets)
+    _run(index_rows(listings).writeStream.foreachBatch(lambda rows, batch_id: merge_listing(state, rows, batch_id)),
+         f"{out}/checkpoint")
+    return publish(spark, indexed_catalog(state, files, file_paths), new_snapshot_folder(f"{out}/catalog"))
 
 
 # -- duplicate alerts -----------------------------------------------------------
 
+ALERT_TABLES = {"contents": TableSpec(StructType([
+    StructField("checksum", StringType()), StructField("places", LongType()),
+    StructField("earliest", ArrayType(StructType([StructField("first_seen", TimestampNTZType()),
+                                                  StructField("resolved_path", StringType())])))]), ("checksum",))}
+
+
 def first_sightings(listings: DataFrame) -> DataFrame:
-    """Streaming (checksum, resolved_path, first_seen): when each content was
-    first listed at each place. State is keyed by place, so one content
-    listed everywhere spreads over many keys."""
+    """Streaming (checksum, resolved_path, first_seen, is_new): when each content
+    was first listed at each place, and whether this micro-batch was the first to
+    list it there. State is keyed by place, so one content listed everywhere
+    spreads over many keys."""
     rows = listings.filter(is_media(F.col("path")) & F.col("content").isNotNull()).select(
-        F.sha2("content", 256).alias("checksum"), "resolved_path", "listed_at")
-    return rows.groupBy("checksum", "resolved_path").agg(F.min("listed_at").alias("first_seen"))
+        F.sha2("content", 256).alias("checksum"), "resolved_path", "listed_at",
+        F.current_timestamp().alias("batch_time"))
+    # All of a micro-batch has one current time, also when it is run again.
+    return rows.groupBy("checksum", "resolved_path").agg(
+        F.min("listed_at").alias("first_seen"), F.min("batch_time").alias("known_since")).select(
+        "checksum", "resolved_path", "first_seen", (F.col("known_since") == F.current_timestamp()).alias("is_new"))
 
 
-def duplicate_summary(sightings: DataFrame) -> DataFrame:
-    """Per checksum seen at two or more places: places, and the second
-    earliest first sighting (when it became a duplicate)."""
-    s = sightings.groupBy("checksum", "resolved_path").agg(F.min("first_seen").alias("first_seen"))
-    first = s.groupBy("checksum").agg(
-        F.count(F.lit(1)).alias("places"),
-        F.min(F.struct("first_seen", "resolved_path")).alias("m"))
-    first = first.filter(F.col("places") >= 2)
-    rest = (s.join(first.select("checksum", "m"), "checksum")
-            .filter(F.struct("first_seen", "resolved_path") != F.col("m"))
-            .groupBy("checksum").agg(F.min("first_seen").alias("first_dup_at")))
-    return first.join(rest, "checksum").select(
-        "checksum", F.col("places").cast("long"), "first_dup_at")
+def sighting_summary(sightings: DataFrame) -> DataFrame:
+    """Per checksum of one micro-batch, its new places and its two earliest
+    sightings. Map tasks pass on counts and two rows per checksum only."""
+    rank = F.row_number().over(Window.partitionBy("checksum").orderBy("first_seen", "resolved_path"))
+    earliest = sightings.withColumn("rank", rank).filter("rank <= 2").groupBy("checksum").agg(
+        F.sort_array(F.collect_list(F.struct("first_seen", "resolved_path"))).alias("earliest"))
+    return sightings.groupBy("checksum").agg(F.count_if("is_new").alias("places")).join(earliest, "checksum")
 
 
-SIGHTING_BUCKETS = 64
+def _earliest_two(one: str, two: str) -> Column:
+    """The two earliest of both lists, each place once."""
+    both = f"array_sort(concat(coalesce({one}, array()), {two}))"
+    return F.expr(f"""slice(filter({both}, (s, i) -> NOT exists(slice({both}, 1, i),
+                                                                earlier -> earlier.resolved_path = s.resolved_path)), 1, 2)""")
 
 
 def stream_duplicate_alerts(spark: SparkSession, listings: DataFrame, out: str,
-                            state_partitions: int | None = None) -> DataFrame:
-    """Raise alerts as contents reach a second place. Each micro-batch logs
-    its updated sightings under ``out/sightings``, partitioned by a checksum
-    bucket so it re-reads only the buckets it touched, and writes an alert
-    for every checksum that crossed two places in that batch under
-    ``out/alerts``; returns the duplicate summary over everything seen."""
-    sight_root, alert_root = f"{out}/sightings", f"{out}/alerts"
+                            state_partitions: int | None = None, buckets: int = 64) -> DataFrame:
+    """Raise alerts as contents reach a second place. A running summary per
+    checksum below ``out/state`` is updated by each micro-batch, which also writes
+    an alert below ``out/alerts`` for every checksum that it brought to two places.
+    Returns every content with two or more places: how many, and when it was first
+    seen at its second."""
+    state = BucketedState(spark, f"{out}/state", ALERT_TABLES, buckets)
 
     def per_batch(updates: DataFrame, batch_id: int) -> None:
-        bucketed = updates.withColumn(
-            "bucket", F.pmod(F.xxhash64("checksum"), F.lit(SIGHTING_BUCKETS)).cast("int"))
-        # One file per touched bucket: cluster the batch's rows by bucket first.
-        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
-            .parquet(_epoch_folder(sight_root, batch_id))
-        touched = bucketed.select("bucket", "checksum").distinct()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        relevant = (spark.read.parquet(sight_root).filter(F.col("bucket").isin(buckets))
-                    .join(touched, ["bucket", "checksum"], "left_semi"))
-        before = relevant.filter(F.col("epoch") < batch_id)
-        now = duplicate_summary(relevant)
-        had = (before.groupBy("checksum").agg(F.count_distinct("resolved_path").alias("n"))
-               .filter(F.col("n") >= 2).select("checksum"))
-        (now.join(had, "checksum", "left_anti").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(_epoch_folder(alert_root, batch_id)))
+        new = cut_lineage(sighting_summary(cut_lineage(updates)))
+        touched = state.touched("contents", new)
+        old = state.read("contents", touched, batch_id)
+        both = cut_lineage(old.withColumnsRenamed({"places": "had", "earliest": "known"}).join(new, "checksum", "full").select(
+            "checksum", F.coalesce("had", F.lit(0)).alias("had"),
+            (F.coalesce("had", F.lit(0)) + F.coalesce("places", F.lit(0))).alias("places"),
+            F.when(F.col("earliest").isNull(), F.col("known")).otherwise(_earliest_two("known", "earliest")).alias("earliest")))
+        alerts = both.filter("had < 2 AND places >= 2").select("checksum", "places", F.expr("get(earliest, 1).first_seen").alias("first_dup_at"))
+        alerts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_epoch_folder(f"{out}/alerts", batch_id))
+        state.replace(batch_id, {"contents": (both, touched)})
 
     _run(first_sightings(listings).writeStream.outputMode("update").foreachBatch(per_batch),
          f"{out}/checkpoint", state_partitions)
-    if not exists(spark, sight_root):
-        return spark.createDataFrame([], "checksum string, places bigint, first_dup_at timestamp_ntz")
-    return duplicate_summary(spark.read.parquet(sight_root).drop("epoch", "bucket"))
+    return state.read("contents").filter("places >= 2").select(
+        "checksum", "places", F.expr("get(earliest, 1).first_seen").alias("first_dup_at"))
 
 
 # -- scan progress ----------------------------------------------------------------

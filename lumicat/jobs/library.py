@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lumicat.jobs.indexing import index_objects
 from lumicat.jobs.snapshots import new_snapshot_folder, publish
+from lumicat.operators.catalog import set_link_status
 from lumicat.operators.layout import resolve_destinations
-from lumicat.operators.store import build_store, catalog_path_states, follow_links
-from lumicat.plans.apply import apply_plan, flags_after
+from lumicat.operators.store import build_store, catalog_path_states, follow_links, path_state, stored_files
+from lumicat.plans.apply import apply_plan, flags_after, set_aside
 from lumicat.plans.organize import plan_deduplicate, plan_organize
 from lumicat.plans.revert import plan_recovery, plan_revert
 from lumicat.session import cut_lineage
@@ -50,32 +52,58 @@ def _states(files: DataFrame, file_paths: DataFrame, store: DataFrame) -> DataFr
     return cut_lineage(catalog_path_states(files, file_paths, store, follow_links(store)))
 
 
-def _applied(state: LibraryState, files: DataFrame, plan: DataFrame,
-             settings: LayoutSettings) -> tuple[LibraryState, DataFrame]:
+def _applied(state: LibraryState, files: DataFrame, plan: DataFrame, settings: LayoutSettings,
+             make_room: bool = False, link_source: bool = False) -> tuple[LibraryState, DataFrame]:
     plan = cut_lineage(plan)
-    store = cut_lineage(apply_plan(state.store, plan, settings.link_mtime))
-    paths = cut_lineage(flags_after(state.file_paths, plan))
-    return LibraryState(files, paths, store), plan
-
-
-def organize(state: LibraryState, preferred_dirs: DataFrame,
-             settings: LayoutSettings = LayoutSettings()) -> tuple[LibraryState, DataFrame]:
+    before = cut_lineage(set_aside(state.store, plan)) if make_room else state.store
+    store = cut_lineage(apply_plan(before, plan, settings.link_mtime, link_source))
+    paths = flags_after(state.file_paths, plan)
+    if link_source:
+        left = plan.filter("action = 'move'").select(F.col("src").alias("path")).distinct()
+        paths = set_link_status(paths, store.join(left, "path", "left_semi").select(
+            "path", (F.col("kind") == "link").alias("is_symlink")))
+    return LibraryState(files, cut_lineage(paths), store), plan
+
+
+def organize(state: LibraryState, preferred_dirs: DataFrame, settings: LayoutSettings = LayoutSettings(),
+             link_source: bool = False) -> tuple[LibraryState, DataFrame]:
     """Give every content its canonical path, move its survivor there and
-    link its other copies to it."""
+    link its other copies to it. With ``link_source`` a moved file also leaves a
+    link at its old place, and files in the way of a move get a free name."""
     resolved = cut_lineage(resolve_destinations(
         state.files, state.store, preferred_dirs, settings.target_root, settings.as_of))
     states = _states(resolved, state.file_paths, state.store)
     plan = plan_organize(resolved, state.file_paths, state.store, states)
-    return _applied(state, resolved, plan, settings)
+    return _applied(state, resolved, plan, settings, make_room=link_source, link_source=link_source)
 
 
 def deduplicate(state: LibraryState,
                 settings: LayoutSettings = LayoutSettings()) -> tuple[LibraryState, DataFrame]:
     """Replace redundant physical copies of duplicate groups with links to
-    their current canonical copy."""
+    their current canonical copy. Other files in the way of a move get a free
+    name, so that no content is lost."""
     states = _states(state.files, state.file_paths, state.store)
     plan = plan_deduplicate(state.files, state.file_paths, state.store, states)
-    return _applied(state, state.files, plan, settings)
+    return _applied(state, state.files, plan, settings, make_room=True)
+
+
+def scan_and_organize(spark: SparkSession, objects: DataFrame, state: LibraryState, preferred_dirs: DataFrame,
+                      snapshot_root: str, settings: LayoutSettings = LayoutSettings()) -> DataFrame:
+    """From scan listings to a tidy library: index ``objects`` into the catalog,
+    organize, and leave a link at every moved file's old place. Publishes plan,
+    store, catalog and errors as one snapshot.
+
+    Returns where each recorded path that was a stored file of known bytes leads
+    afterwards: ``path``, its ``checksum`` before, and ``final_path``, null when it
+    leads to no file."""
+    files, file_paths, errors = index_objects(objects, state.files, state.file_paths)
+    indexed = LibraryState(cut_lineage(files), cut_lineage(file_paths), state.store)
+    after, plan = organize(indexed, preferred_dirs, settings, link_source=True)
+    out = publish(spark, {"plan": plan, "store": after.store, "files": after.files, "file_paths": after.file_paths,
+                          "errors": errors}, new_snapshot_folder(snapshot_root))
+    before = stored_files(state.store).select("path", "checksum").join(indexed.file_paths, "path", "left_semi")
+    return before.join(path_state(before, out["store"], follow_links(out["store"])), "path").select(
+        "path", "checksum", "final_path")
 
 
 def revert(state: LibraryState,

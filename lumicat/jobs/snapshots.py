@@ -24,6 +24,8 @@ SNAPSHOT_SCHEMAS = {
     "store": schemas.STORE,
     "plan": schemas.PLAN,
     "errors": schemas.ERRORS,
+    "retired": schemas.RETIRED,
+    "imports": schemas.IMPORTS,
 }
 
 

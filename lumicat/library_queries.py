@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lumicat.jobs import indexing, library
+from lumicat.jobs import importing, indexing, library, reconcile
 from lumicat.jobs.library import LayoutSettings
 from lumicat.jobs.snapshots import new_snapshot_folder, publish
 from lumicat.operators import catalog, insights, layout, objects, store as stores
@@ -23,6 +23,8 @@ from lumicat.streaming import jobs as streams
 SETTINGS = LayoutSettings()
 # The pair of scans and the root they both list, compared by scan_diff.
 DIFF_OLD_SCAN, DIFF_NEW_SCAN, DIFF_PREFIX = 1, 2, "/vol/photos/"
+# The device whose new photos are imported.
+PHONE = "/vol/phone"
 # The scans indexed before and after the stop in resume_index_after_stop.
 FIRST_RUN_SCANS, SECOND_RUN_SCANS = (1, 2), (3,)
 
@@ -393,6 +395,25 @@ def round_trip_check(spark, folder):
     return checks.round_trip_findings(t.catalog_paths, start.store, reverted.store)
 
 
+def scan_and_organize(spark, folder):
+    """Index the listings, organize, and tell where each recorded file's path leads now."""
+    t = _t(spark, folder)
+    return library.scan_and_organize(spark, t.media_objects, _state(t), t.preferred_dirs,
+                                     work_folder(spark, "scan-and-organize"), SETTINGS)
+
+
+def reconcile_catalog(spark, folder):
+    """Bring the catalog in line with storage and publish it; returns file_paths."""
+    return reconcile.reconcile_catalog(spark, _state(_t(spark, folder)), work_folder(spark, "reconcile"))["file_paths"]
+
+
+def import_from_device(spark, folder):
+    """Copy what only the phone holds into dated folders; returns what was copied where."""
+    t = _t(spark, folder)
+    return importing.import_from_device(spark, _state(t), t.media_objects, PHONE, work_folder(spark, "import"),
+                                        SETTINGS)["imports"]
+
+
 # -- reports ---------------------------------------------------------------------------------
 
 def export_paths(spark, folder):

@@ -104,6 +104,25 @@ def resolve_destinations(files: DataFrame, store: DataFrame, preferred_dirs: Dat
     return props.select("checksum", "timestamp").join(assigned, "checksum")
 
 
+def free_destinations(wanted: DataFrame, taken: DataFrame) -> DataFrame:
+    """``(checksum, dst)`` for ``wanted`` (checksum, wanted): the wanted path if no
+    path of ``taken`` has it, for the smallest checksum that wants it. The others
+    get a checksum tag, widened while the name is still not free."""
+    open_paths = wanted.groupBy("wanted").agg(F.min("checksum").alias("checksum")).join(
+        taken.select(F.col("path").alias("wanted")), "wanted", "left_anti")
+    placed = open_paths.select("checksum", F.col("wanted").alias("dst"))
+    pending = wanted.join(placed, "checksum", "left_anti")
+    for width in RENAME_WIDTHS:
+        tagged = pending.withColumn("dst", with_checksum_tag(F.col("wanted"), F.col("checksum"), width))
+        if width != RENAME_WIDTHS[-1]:
+            used = taken.select(F.col("path").alias("dst")).unionByName(placed.select("dst")).unionByName(
+                tagged.groupBy("dst").count().filter("count > 1").select("dst"))
+            tagged = tagged.join(used, "dst", "left_anti")
+        placed = placed.unionByName(tagged.select("checksum", "dst"))
+        pending = pending.join(tagged.select("checksum"), "checksum", "left_anti")
+    return placed
+
+
 def best_stored_copy(contents: DataFrame, file_paths: DataFrame, store: DataFrame) -> DataFrame:
     """Per content (checksum, c), the stored file with its bytes that ranks
     first: the one at ``c``; then one recorded unflagged for the content;

@@ -14,7 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
+from lumicat.operators.layout import free_destinations
 from lumicat.operators.store import STORE_COLUMNS
+from lumicat.session import cut_lineage
 
 WRITING_ACTIONS = ("move", "link", "relink", "copy")
 
@@ -85,6 +87,26 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
     return kept.select(*STORE_COLUMNS).unionByName(new_rows)
 
 
+def set_aside(store: DataFrame, plan: DataFrame) -> DataFrame:
+    """``store`` with room made for the plan's moves: a file of other or unknown
+    bytes that stands where a file is moved to, and does not move away itself, gets
+    a free name beside it, and links to it follow."""
+    moves = plan.filter("action = 'move'")
+    incoming = moves.select(F.col("dst").alias("path"), F.col("checksum").alias("incoming"))
+    displaced = store.filter("kind = 'file'").join(incoming, "path").filter(
+        ~F.col("checksum").eqNullSafe(F.col("incoming"))).join(moves.select(F.col("src").alias("path")), "path", "left_anti")
+    wanted = cut_lineage(displaced.select(F.sha2("path", 256).alias("checksum"), F.col("path").alias("wanted")).distinct())
+    taken = store.select("path").unionByName(plan.select(F.col("dst").alias("path")))
+    renamed = cut_lineage(free_destinations(wanted, taken).join(wanted, "checksum").select(
+        F.col("wanted").alias("old"), F.col("dst").alias("new")))
+    if renamed.isEmpty():
+        return store
+    targets = renamed.withColumnsRenamed({"old": "link_target", "new": "new_target"})
+    return (store.join(renamed.withColumnRenamed("old", "path"), "path", "left").join(targets, "link_target", "left")
+            .withColumns({"path": F.coalesce("new", "path"), "link_target": F.coalesce("new_target", "link_target")})
+            .select(*STORE_COLUMNS))
+
+
 def flags_after(file_paths: DataFrame, plan: DataFrame) -> DataFrame:
     """The catalog's paths with link flags as the plan leaves them: true where
     it links or relinks a path, false where it keeps, moves into or copies

@@ -76,6 +76,22 @@ ERRORS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+RETIRED = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("checksum", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("is_symlink", T.BooleanType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
+IMPORTS = T.StructType([
+    T.StructField("checksum", T.StringType()),
+    T.StructField("src", T.StringType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("dst", T.StringType()),
+])
+
 # Table name -> declared schema, for the inputs a library folder holds.
 INPUT_TABLES = {
     "scans": SCANS,

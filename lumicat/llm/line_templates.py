@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lumicat.llm.common import written
 from lumicat.llm.passages import run_hashes, word_hashes
+from lumicat.llm.phrases import propose
 
 BLOCKS = 3
 LEADING = 2
@@ -40,7 +41,7 @@ LEAST_OWN = 0.2
 def line_templates(line: Column) -> Column:
     """Hashes of the template leaves that a line reaches: first its own path,
     then those with one block generalised. Blank lines reach none."""
-    tokens = F.filter(F.split(F.regexp_replace(line, r"\S*\d\S*", "0"), r"\s+"), lambda t: t != "")
+    tokens = F.filter(F.split(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", "0"), r"\s+"), lambda t: t != "")
     return F.transform(F.array(tokens), _leaves)[0]
 
 
@@ -82,9 +83,9 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_document
     def phrases(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.unique(run_hashes(word_hashes(t)))[:PHRASES].view(np.int64))
 
-    per_row = shared.groupBy("row").agg(F.collect_set("line").alias("lines"))
+    per_row = written(shared.groupBy("row").agg(F.collect_set("line").alias("lines")), "lines-of-rows")
     own = F.filter(lines, lambda x, i: ~F.array_contains("lines", i) & x.rlike(r"\S"))
-    near = written(rows.join(per_row, "row").select("row", "lines", own.alias("own")).filter(
+    near = written(_split(rows, per_row)[0].join(per_row, "row").select("row", "lines", own.alias("own")).filter(
         (F.size("own") > 0) & (F.size("own") >= LEAST_OWN * (F.size("own") + F.size("lines")))).select(
         "row", F.array_join("own", "\n").alias("own")).select(
         "row", F.xxhash64("own").alias("near"), phrases("own").alias("phrases")), "surroundings")
@@ -97,9 +98,25 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_document
             "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
             F.col("variety") >= least_documents).select("leaf"), "recurring")
     gone = written(shared.join(recurring, "leaf").groupBy("row").agg(F.collect_set("line").alias("gone")), "gone")
-    out = rows.join(gone, "row", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    changed, same = _split(rows, gone)
+    out = changed.join(gone, "row", "left").unionByName(same, True).withColumn(
+        "gone", F.coalesce("gone", F.array().cast("array<int>")))
     text = F.when(F.size("gone") == 0, F.col("all").getField(text_col)).otherwise(
         F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n"))
     dropped = F.filter(lines, lambda x, i: F.array_contains("gone", i))
     return out.select(*[text.alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in kept],
                       F.coalesce(dropped, F.array().cast("array<string>")).alias("dropped_lines"))
+
+
+def _split(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two: those whose ``row`` may be among ``wanted``, and the others,
+    whose texts then need no shuffle. A bit array of bounded size tells them apart;
+    it may take others for wanted, never the other way round."""
+    shared = rows.sparkSession.sparkContext.broadcast(propose(wanted.select(F.xxhash64("row").alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def maybe(hashes: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.holds(hashes.to_numpy().view(np.uint64)))
+
+    found = rows.withColumn("maybe", maybe(F.xxhash64("row")))
+    return found.filter("maybe").drop("maybe"), found.filter("NOT maybe").drop("maybe")

@@ -1,6 +1,10 @@
 """Recurring line templates: what goes, what stays, odd rows."""
 
-from lumicat.llm.line_templates import drop_recurring_lines
+import time
+
+from pyspark.sql import functions as F
+
+from lumicat.llm.line_templates import drop_recurring_lines, line_templates
 from tests.llm.rows import ODD_ROWS, frame, prose
 
 NOTICE = "Read the terms of use before you copy any part of this page"
@@ -44,6 +48,15 @@ def test_copies_with_edited_lines_stay(spark):
     assert {d: r.text for d, r in cleaned(spark, rows).items()} == dict(rows)
 
 
+def test_one_long_line_takes_no_time(spark):
+    rows = [(1, "x" * 1_000_000), (2, "12 " + "y" * 1_000_000 + "3 z")]
+    before = time.monotonic()
+    leaves = {r.doc_id: r.leaves for r in frame(spark, rows).select("doc_id", line_templates(F.col("text")).alias("leaves")).collect()}
+    assert time.monotonic() - before < 20
+    same = spark.createDataFrame([("0 0 z",)], "text string").select(line_templates(F.col("text")).alias("leaves")).first().leaves
+    assert leaves[2] == same
+
+
 def test_odd_rows_are_returned_whole(spark):
     got = drop_recurring_lines(frame(spark, ODD_ROWS)).collect()
     assert sorted(((r.doc_id, r.text, r.print, r.n) for r in got), key=repr) == sorted(

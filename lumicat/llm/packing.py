@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from tokenizers import Tokenizer
 from lumicat.llm.common import take_lowest, written
 
 CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 500
 
 
 class Encoder:
@@ -33,29 +35,40 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        # Strings of special tokens inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. Words new to all of them are encoded together."""
+        cut = [self._words(text) for text in texts]
+        new = {word for words in cut for word in words if word not in self.known}
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = {word for words in cut for word in words}
+        at_once = list(new)
+        self.known.update(zip(at_once, self._encode(at_once)))
+        for words in cut:
+            yield b"".join(map(self.known.__getitem__, words))
+
+    @staticmethod
+    def _words(text: str) -> list[str]:
         first, *rest = text.split(" ")
         if not all(rest) or any(map(str.isspace, {w[0] for w in rest})):
-            return self._encode([text])[0]
-        words = [first, *map(" ".__add__, rest)]
-        known = self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, words))
+            return [text]
+        return [first, *map(" ".__add__, rest)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """One encoder per process, so that a worker's later tasks know the words of
+    its earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(path)
+
+
 def fullest(capacity: int, lengths: list[int], counts: list[int]) -> list[tuple[int, int]]:
     """The longest available length with the combination of others that fills
     ``capacity`` best: pairs of position and number. ``lengths`` fall."""
@@ -112,10 +125,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long"
                   + ", ids: binary" * keep_ids + ">>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_path)
-        for texts in batches:
-            yield pd.Series([pieces_of(encoder.ids(text or "") + end) for text in texts], dtype=object)
+        encoder = shared_encoder(tokenizer_path)
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            parts = (texts[i:i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pd.Series([pieces_of(ids + end) for part in parts for ids in encoder.ids(part)], dtype=object)
 
     def pieces_of(ids: bytes) -> list[dict]:
         total, start, out = len(ids) // 4, 0, []

@@ -96,11 +96,13 @@ def test_bins_hold_every_piece_once(seed):
 
 def test_cached_words_give_the_tokenizers_ids():
     encoder = Encoder(TOKENIZER)
-    texts = [prose(1), "a  b", "a   b c", " x", "x ", "\n\n b", "a \nb", " ", "", "<|endoftext|> hi",
+    texts = [prose(1), "a  b", "a   b c", " x", "x ", "\n\n b", "a \nb", " ", "", "<|endoftext|> hi", "a <|endoftext|>b c<|endoftext|> <|endoftext|>",
              "a   b", "l' d's it 's 12 3", "ü ñ\t\t é"]
-    for text in texts * 2:
-        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.ids(text) == np.array(ids, "<u4").tobytes()
+    plain = Tokenizer.from_file(TOKENIZER)
+    want = [np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    for _ in range(2):
+        assert list(encoder.ids(texts)) == want
+    assert [ids for text in texts for ids in Encoder(TOKENIZER).ids([text])] == want
 
 
 def test_packed_sequences_give_the_texts_back(spark):

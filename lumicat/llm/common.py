@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
@@ -16,6 +18,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Tables stored since the innermost ``written_alone`` began.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as Parquet below the shared checkpoint folder and read
     back. Later steps and retries start from the files, and Spark knows their
@@ -23,9 +29,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     ship_package(df.sparkSession)
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, as ``written`` stores it. The tables that ``build``
+    stored on its way are removed, so it must hand on nothing else that reads
+    them."""
+    steps: list[str] = []
+    outer = _stored.set(steps)
+    try:
+        built = build()
+    finally:
+        _stored.reset(outer)
+    out = written(built, name)
+    context = out.sparkSession.sparkContext
+    for step in steps:
+        path = context._jvm.org.apache.hadoop.fs.Path(step)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return out
+
+
 def take_lowest(df: DataFrame, keys: list[str], order: list[str], quota: DataFrame,
                 buckets: int = 256) -> DataFrame:
     """``df`` with ``place``, the 0-based position of each row among the rows

@@ -18,44 +18,156 @@ their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lumicat.llm.common import written
-from lumicat.llm.passages import run_hashes, word_hashes
-from lumicat.llm.phrases import propose
+from lumicat.llm.common import written, written_alone
+from lumicat.llm.phrases import Proposal, propose
+from lumicat.session import ship_package
 
 BLOCKS = 3
 LEADING = 2
 #: Shorter lines are matched whole: one field would be too much of them.
 FEWEST_FOR_WILDCARD = 8
-#: Phrases by which a document's own lines are compared with other documents,
-#: and the share of them that may be found in many.
-PHRASES = 64
+#: Words of the phrases by which a document's own lines are compared with other
+#: documents, and the share of them that may be found in many.
+PHRASE_WORDS = 5
 MOST_SHARED = 0.25
 #: Of a copy, fewer lines than this share are its own.
 LEAST_OWN = 0.2
+_BYTES_AT_ONCE = 1 << 22
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def parse_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line, the hash of its own path through the tree, those with one
+    block generalised, and two of its phrases, the smallest and the largest hash.
+    Zero stands for none."""
+    split = pc.ascii_split_whitespace(lines)
+    tokens = split.flatten().dictionary_encode()
+    words = tokens.dictionary.cast(pa.binary())
+    value = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+    value[pc.match_substring_regex(words, "[0-9]").to_numpy(zero_copy_only=False)] = 1
+    ids = tokens.indices.to_numpy()
+    real = (pc.binary_length(words).to_numpy() > 0)[ids]
+    line = np.repeat(np.arange(len(lines)), pc.list_value_length(split).to_numpy())[real]
+    token, n = value[ids[real]], np.bincount(line, minlength=len(lines))
+    start = np.cumsum(n) - n
+    place = np.arange(len(token)) - start[line]
+
+    # A stretch of a line is the sum of its tokens, each times a factor of its place.
+    sums = np.append(np.uint64(0), np.cumsum(token * (_mix(place.astype(np.uint64) + np.uint64(1)) | np.uint64(1))))
+    whole = sums[start + n] - sums[start] + _mix(n.astype(np.uint64))
+    own = np.where(n > 0, _mix(whole), np.uint64(0))
+    general = np.zeros((len(lines), BLOCKS), np.uint64)
+    step = np.maximum(-((LEADING - n) // BLOCKS), 0)
+    for i in range(BLOCKS):
+        low, high = (start + np.minimum(LEADING + k * step, n) for k in (i, i + 1))
+        general[:, i] = np.where(n >= FEWEST_FOR_WILDCARD, _mix(whole - (sums[high] - sums[low]) + np.uint64(i + 1)), 0)
+
+    phrases = np.zeros((len(lines), 2), np.uint64)
+    at = np.flatnonzero(place + PHRASE_WORDS <= n[line])
+    if len(at):
+        hashes = np.zeros(len(at), np.uint64)
+        for i in range(PHRASE_WORDS):
+            hashes = _mix(hashes + token[at + i])
+        first = np.flatnonzero(np.diff(line[at], prepend=-1))
+        phrases[line[at[first]]] = np.stack([np.minimum.reduceat(hashes, first), np.maximum.reduceat(hashes, first)], 1)
+    return own, general, phrases
 
 
 def line_templates(line: Column) -> Column:
     """Hashes of the template leaves that a line reaches: first its own path,
     then those with one block generalised. Blank lines reach none."""
-    tokens = F.filter(F.split(F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", "0"), r"\s+"), lambda t: t != "")
-    return F.transform(F.array(tokens), _leaves)[0]
-
+    ship_package()
 
-def _leaves(tokens: Column) -> Column:
-    n = F.size(tokens)
-    step = F.ceil((n - LEADING) / BLOCKS).cast("int")
-    lead = F.concat_ws(" ", F.slice(tokens, 1, LEADING))
-    blocks = [F.concat_ws(" ", F.slice(tokens, F.lit(LEADING + 1) + i * step, F.greatest(step, F.lit(0))))
-              for i in range(BLOCKS)]
-    exact = F.xxhash64(n, lead, *blocks)
-    general = [F.xxhash64(n, lead, *[F.lit(None).cast("string") if i == j else b for j, b in enumerate(blocks)],
-                          F.lit(i)) for i in range(BLOCKS)]
-    return F.when(n == 0, F.array().cast("array<long>")).when(
-        n < FEWEST_FOR_WILDCARD, F.array(exact)).otherwise(F.array(exact, *general))
+    @F.pandas_udf("array<long>")
+    def leaves(lines: pd.Series) -> pd.Series:
+        own, general, _ = parse_lines(pa.array(lines.fillna(""), pa.string()))
+        return pd.Series([row[row != 0] for row in np.column_stack([own, general]).view(np.int64)], dtype=object)
+    return leaves(line)
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``parse_lines`` for the texts of rows ``(row, text)``, a few at a time."""
+    for batch in batches:
+        texts = pc.fill_null(batch["text"], "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            lines = pc.split_pattern(texts[a:b], "\n")
+            ends = np.append(0, np.cumsum(pc.list_value_length(lines).to_numpy()))
+            yield pa.RecordBatch.from_arrays([batch["row"][a:b], *(
+                pa.ListArray.from_arrays(pa.array(ends * (found.size // max(len(found), 1)), pa.int32()),
+                                         pa.array(found.reshape(-1).view(np.int64)))
+                for found in parse_lines(lines.flatten()))], ["row", "own", "general", "phrases"])
+
+
+def _matching(frequent: Proposal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(row, line, leaf)`` for the leaves that may be frequent."""
+    for batch in batches:
+        for name, each in (("own", 1), ("general", BLOCKS)):
+            leaves, n = batch[name].flatten().to_numpy(), pc.list_value_length(batch[name]).to_numpy()
+            at = np.flatnonzero(frequent.holds(leaves.view(np.uint64)) & (leaves != 0))
+            row = np.repeat(np.arange(len(n)), n)[at]
+            yield pa.RecordBatch.from_arrays([
+                batch["row"].take(pa.array(row)), pa.array((at - (np.cumsum(n) - n)[row]) // each, pa.int32()),
+                pa.array(leaves[at])], ["row", "line", "leaf"])
+
+
+def _surroundings(own: pd.Series, phrases: pd.Series, shared: pd.Series) -> pd.DataFrame:
+    """One hash for all lines that only this document has, and their phrases. Null
+    where there are hardly any."""
+    def of(lines: np.ndarray, phrases: np.ndarray, shared: np.ndarray) -> tuple[int | None, np.ndarray | None]:
+        kept = lines != 0
+        kept[shared] = False
+        n = int(kept.sum())
+        if not n or n < LEAST_OWN * (n + len(shared)):
+            return None, None
+        found = np.unique(phrases.reshape(-1, 2)[kept])
+        return xxhash.xxh3_64_intdigest(lines[kept].tobytes()) - (1 << 63), found[found != 0]
+    rows = [of(*row) for row in zip(own, phrases, shared)]
+    return pd.DataFrame({"near": pd.array([near for near, _ in rows], "Int64"), "phrases": [found for _, found in rows]})
+
+
+def recurring_lines(texts: DataFrame, least_documents: int) -> DataFrame:
+    """``row`` and ``gone``, the numbers of its recurring lines, for the texts
+    ``(row, text)`` that have any."""
+    parsed = written(texts.mapInArrow(_parsed, "row long, own array<long>, general array<long>, phrases array<long>"),
+                     "parsed-lines")
+    frequent = written(
+        parsed.select(F.explode(F.array_distinct(F.concat("own", "general"))).alias("leaf")).filter("leaf <> 0").groupBy(
+            "leaf").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= least_documents).select("leaf"),
+        "frequent")
+    bits = texts.sparkSession.sparkContext.broadcast(propose(frequent.select(F.col("leaf").alias("hash"))))
+    # Only the numbers of the shared lines go on from here.
+    shared = written(parsed.select("row", "own", "general").mapInArrow(
+        lambda batches: _matching(bits.value, batches), "row long, line int, leaf long").join(frequent, "leaf"), "shared-lines")
+    per_row = shared.groupBy("row").agg(F.collect_set("line").alias("lines"))
+    surroundings = F.pandas_udf(_surroundings, "near long, phrases array<long>")
+    near = written(parsed.select("row", "own", "phrases").join(per_row, "row").select(
+        "row", surroundings("own", "phrases", "lines").alias("s")).select("row", "s.*").filter("near IS NOT NULL"),
+        "surroundings")
+    each = near.select("row", F.explode("phrases").alias("phrase"))
+    common = each.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents)
+    copies = each.join(common, "phrase").groupBy("row").agg(F.count(F.lit(1)).alias("common")).join(near, "row").filter(
+        F.col("common") > MOST_SHARED * F.size("phrases")).select("row")
+    recurring = written(
+        shared.select("row", "leaf").join(near.join(copies, "row", "left_anti").select("row", "near"), "row").select(
+            "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
+            F.col("variety") >= least_documents).select("leaf"), "recurring")
+    return shared.join(recurring, "leaf").groupBy("row").agg(F.collect_set("line").alias("gone"))
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_documents: int = 10) -> DataFrame:
@@ -69,43 +181,17 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_document
     """
     kept = [c for c in docs.columns if c != "dropped_lines"]
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("all")), "lines-in")
+    gone = written_alone(lambda: recurring_lines(
+        rows.select("row", F.col("all").getField(text_col).alias("text")), least_documents), "gone")
     lines = F.split(F.col("all").getField(text_col), "\n")
-    parsed = written(rows.select("row", F.transform(lines, line_templates).alias("leaves")), "leaves")
-    frequent = written(
-        parsed.select(F.explode(F.array_distinct(F.flatten("leaves"))).alias("leaf")).groupBy("leaf").agg(
-            F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= least_documents).select("leaf"), "frequent")
-    # Only the numbers of the shared lines travel back to the texts.
-    shared = written(
-        parsed.select("row", F.posexplode("leaves").alias("line", "own")).select(
-            "row", "line", F.explode("own").alias("leaf")).join(frequent, "leaf"), "shared-lines")
-
-    @F.pandas_udf("array<long>")
-    def phrases(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(run_hashes(word_hashes(t)))[:PHRASES].view(np.int64))
-
-    per_row = written(shared.groupBy("row").agg(F.collect_set("line").alias("lines")), "lines-of-rows")
-    own = F.filter(lines, lambda x, i: ~F.array_contains("lines", i) & x.rlike(r"\S"))
-    near = written(_split(rows, per_row)[0].join(per_row, "row").select("row", "lines", own.alias("own")).filter(
-        (F.size("own") > 0) & (F.size("own") >= LEAST_OWN * (F.size("own") + F.size("lines")))).select(
-        "row", F.array_join("own", "\n").alias("own")).select(
-        "row", F.xxhash64("own").alias("near"), phrases("own").alias("phrases")), "surroundings")
-    each = near.select("row", F.explode("phrases").alias("phrase"))
-    common = each.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents)
-    copies = each.join(common, "phrase").groupBy("row").agg(F.count(F.lit(1)).alias("common")).join(near, "row").filter(
-        F.col("common") > MOST_SHARED * F.size("phrases")).select("row")
-    recurring = written(
-        shared.select("row", "leaf").join(near.join(copies, "row", "left_anti").select("row", "near"), "row").select(
-            "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
-            F.col("variety") >= least_documents).select("leaf"), "recurring")
-    gone = written(shared.join(recurring, "leaf").groupBy("row").agg(F.collect_set("line").alias("gone")), "gone")
-    changed, same = _split(rows, gone)
-    out = changed.join(gone, "row", "left").unionByName(same, True).withColumn(
-        "gone", F.coalesce("gone", F.array().cast("array<int>")))
-    text = F.when(F.size("gone") == 0, F.col("all").getField(text_col)).otherwise(
+    wanted, others = _split(rows, gone)
+    found = wanted.join(gone, "row", "left")
+    text = F.when(F.col("gone").isNull(), F.col("all").getField(text_col)).otherwise(
         F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n"))
-    dropped = F.filter(lines, lambda x, i: F.array_contains("gone", i))
-    return out.select(*[text.alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in kept],
-                      F.coalesce(dropped, F.array().cast("array<string>")).alias("dropped_lines"))
+    dropped = F.coalesce(F.filter(lines, lambda x, i: F.array_contains("gone", i)), F.array().cast("array<string>"))
+    return found.select(*[text.alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in kept],
+                        F.when(F.col("gone").isNull(), F.array().cast("array<string>")).otherwise(dropped).alias("dropped_lines")
+                        ).unionByName(others.select("all.*", F.array().cast("array<string>").alias("dropped_lines")))
 
 
 def _split(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,12 +19,14 @@ their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lumicat.llm.common import written, written_alone
@@ -41,7 +43,9 @@ PHRASE_WORDS = 5
 MOST_SHARED = 0.25
 #: Of a copy, fewer lines than this share are its own.
 LEAST_OWN = 0.2
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
+#: Bits for each recurring template; a text has many that could be mistaken for one.
+_BITS_EACH = 64
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -141,19 +145,34 @@ def _surroundings(own: pd.Series, phrases: pd.Series, shared: pd.Series) -> pd.D
     return pd.DataFrame({"near": pd.array([near for near, _ in rows], "Int64"), "phrases": [found for _, found in rows]})
 
 
-def recurring_lines(texts: DataFrame, least_documents: int) -> DataFrame:
-    """``row`` and ``gone``, the numbers of its recurring lines, for the texts
-    ``(row, text)`` that have any."""
-    parsed = written(texts.mapInArrow(_parsed, "row long, own array<long>, general array<long>, phrases array<long>"),
-                     "parsed-lines")
+def _broadcast_matching(held: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _matching(held.value, batches)
+
+
+def _held_lines(held: Broadcast, texts: pa.Array) -> pa.Array:
+    """The numbers of each text's lines with a template that ``held`` holds."""
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], ["row", "text"])
+    found = [h["row"].to_numpy() << 32 | h["line"].to_numpy() for h in _matching(held.value, _parsed([batch]))]
+    lines = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+    ends = np.searchsorted(lines, np.arange(len(texts) + 1) << 32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines & 0xFFFFFFFF, pa.int32()))
+
+
+def parsed_lines(texts: DataFrame) -> DataFrame:
+    """The hashes of ``parse_lines`` for texts ``(row, text)``."""
+    return texts.mapInArrow(_parsed, "row long, own array<long>, general array<long>, phrases array<long>")
+
+
+def recurring_templates(parsed: DataFrame, least_documents: int) -> DataFrame:
+    """Each ``leaf`` that is found in ``least_documents`` different surroundings."""
     frequent = written(
         parsed.select(F.explode(F.array_distinct(F.concat("own", "general"))).alias("leaf")).filter("leaf <> 0").groupBy(
             "leaf").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= least_documents).select("leaf"),
         "frequent")
-    bits = texts.sparkSession.sparkContext.broadcast(propose(frequent.select(F.col("leaf").alias("hash"))))
+    bits = parsed.sparkSession.sparkContext.broadcast(propose(frequent.select(F.col("leaf").alias("hash"))))
     # Only the numbers of the shared lines go on from here.
     shared = written(parsed.select("row", "own", "general").mapInArrow(
-        lambda batches: _matching(bits.value, batches), "row long, line int, leaf long").join(frequent, "leaf"), "shared-lines")
+        partial(_broadcast_matching, bits), "row long, line int, leaf long").join(frequent, "leaf"), "shared-lines")
     per_row = shared.groupBy("row").agg(F.collect_set("line").alias("lines"))
     surroundings = F.pandas_udf(_surroundings, "near long, phrases array<long>")
     near = written(parsed.select("row", "own", "phrases").join(per_row, "row").select(
@@ -163,11 +182,9 @@ def recurring_lines(texts: DataFrame, least_documents: int) -> DataFrame:
     common = each.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_documents)
     copies = each.join(common, "phrase").groupBy("row").agg(F.count(F.lit(1)).alias("common")).join(near, "row").filter(
         F.col("common") > MOST_SHARED * F.size("phrases")).select("row")
-    recurring = written(
-        shared.select("row", "leaf").join(near.join(copies, "row", "left_anti").select("row", "near"), "row").select(
-            "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
-            F.col("variety") >= least_documents).select("leaf"), "recurring")
-    return shared.join(recurring, "leaf").groupBy("row").agg(F.collect_set("line").alias("gone"))
+    return shared.select("row", "leaf").join(near.join(copies, "row", "left_anti").select("row", "near"), "row").select(
+        "leaf", "near").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("variety")).filter(
+        F.col("variety") >= least_documents).select("leaf")
 
 
 def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_documents: int = 10) -> DataFrame:
@@ -181,17 +198,40 @@ def drop_recurring_lines(docs: DataFrame, text_col: str = "text", least_document
     """
     kept = [c for c in docs.columns if c != "dropped_lines"]
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*kept).alias("all")), "lines-in")
-    gone = written_alone(lambda: recurring_lines(
-        rows.select("row", F.col("all").getField(text_col).alias("text")), least_documents), "gone")
+    parsed = parsed_lines(rows.select("row", F.col("all").getField(text_col).alias("text")))
+    held = None
+
+    def mistaken() -> DataFrame:
+        """Texts in which the bits hold a template that does not recur, and the lines
+        that do go from them."""
+        nonlocal held
+        lines = written(parsed, "parsed-lines")
+        recurring = written(recurring_templates(lines, least_documents), "recurring")
+        held = docs.sparkSession.sparkContext.broadcast(
+            propose(recurring.select(F.col("leaf").alias("hash")), bits_each=_BITS_EACH))
+        hits = lines.select("row", "own", "general").mapInArrow(partial(_broadcast_matching, held), "row long, line int, leaf long")
+        return hits.join(recurring.withColumn("recurs", F.lit(True)), "leaf", "left").groupBy("row").agg(
+            F.count_if(F.col("recurs").isNull()).alias("mistakes"),
+            F.collect_set(F.when(F.col("recurs"), F.col("line"))).alias("gone")).filter("mistakes > 0").select("row", "gone")
+
+    # Templates held as bits tell which lines go where the text is, so only texts with
+    # a mistaken template are joined.
+    exact = written_alone(mistaken, "mistaken")
+
+    @F.arrow_udf("array<int>")
+    def found_lines(texts: pa.Array) -> pa.Array:
+        return _held_lines(held, texts)
+
+    wanted, others = _split(rows, exact)
+    both = wanted.join(exact, "row", "left").select("all", "gone").unionByName(others.select("all"), True)
+    found = both.withColumn("gone", F.coalesce("gone", found_lines(F.col("all").getField(text_col))))
     lines = F.split(F.col("all").getField(text_col), "\n")
-    wanted, others = _split(rows, gone)
-    found = wanted.join(gone, "row", "left")
-    text = F.when(F.col("gone").isNull(), F.col("all").getField(text_col)).otherwise(
+    text = F.when(F.size("gone") == 0, F.col("all").getField(text_col)).otherwise(
         F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i)), "\n"))
-    dropped = F.coalesce(F.filter(lines, lambda x, i: F.array_contains("gone", i)), F.array().cast("array<string>"))
+    dropped = F.when(F.size("gone") == 0, F.array().cast("array<string>")).otherwise(
+        F.filter(lines, lambda x, i: F.array_contains("gone", i)))
     return found.select(*[text.alias(c) if c == text_col else F.col("all").getField(c).alias(c) for c in kept],
-                        F.when(F.col("gone").isNull(), F.array().cast("array<string>")).otherwise(dropped).alias("dropped_lines")
-                        ).unionByName(others.select("all.*", F.array().cast("array<string>").alias("dropped_lines")))
+                        dropped.alias("dropped_lines"))
 
 
 def _split(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -65,12 +65,12 @@ class Proposal:
         return (self._packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
 
 
-def propose(phrases: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Proposal:
+def propose(phrases: DataFrame, max_bytes: int = MAX_FILTER_BYTES, bits_each: int = 16) -> Proposal:
     """The proposal that holds every ``hash`` of ``phrases``. Tasks set the bits of
     one segment each; only the finished array, of at most ``max_bytes``, reaches
     the driver."""
     bits = _SEGMENT_BITS
-    while bits < min(phrases.count() * 16, max_bytes * 8):
+    while bits < min(phrases.count() * bits_each, max_bytes * 8):
         bits *= 2
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,8 @@
 """Recurring line templates: what goes, what stays, odd rows."""
 
+import random
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -57,6 +59,41 @@ def test_one_long_line_takes_no_time(spark):
     assert leaves[2] == same
 
 
+def plain_result(texts, least=10):
+    """The same decisions with plain sets of words, for texts that are no copies."""
+    def leaves(line):
+        tokens = ["0" if any(c in "0123456789" for c in t) else t for t in line.split()]
+        n, step = len(tokens), -(-(len(tokens) - 2) // 3)
+        if n < 8:
+            return {tuple(tokens)} - {()}
+        return {tuple(tokens)} | {(i, *tokens[:2 + i * step], None, n, *tokens[2 + (i + 1) * step:]) for i in range(3)}
+    texts = [t.split("\n") for t in texts]
+    seen = Counter(leaf for lines in texts for leaf in set().union(*map(leaves, lines)))
+    frequent, around = {leaf for leaf, n in seen.items() if n >= least}, {}
+    for lines in texts:
+        own = [x for x in lines if leaves(x) and not leaves(x) & frequent]
+        shared = [x for x in lines if leaves(x) & frequent]
+        if own and len(own) >= 0.2 * (len(own) + len(shared)):
+            for leaf in set().union(*map(leaves, shared)) & frequent if shared else ():
+                around.setdefault(leaf, set()).add("\n".join(own))
+    gone = {leaf for leaf, found in around.items() if len(found) >= least}
+    return ["\n".join(x for x in lines if not leaves(x) & gone) for lines in texts]
+
+
+def test_same_lines_go_as_by_plain_counting(spark):
+    rng = random.Random(3)
+    forms = [f"{prose(700 + i, 4)[:-1]} {{}} {prose(750 + i, 1 + i)[:-1]}" for i in range(10)]
+    texts = []
+    for i in range(150):
+        lines = prose(2000 + i, 80).split("\n") + ["", f"  {i}  ", "a 7"][:i % 4]
+        for form in rng.sample(forms, 3):
+            lines.insert(rng.randrange(len(lines)), form.format(rng.choice([i, "anna", "two words", f"x{i}"])))
+        texts.append("\n".join(lines))
+    got = cleaned(spark, list(enumerate(texts)))
+    want = plain_result(texts)
+    assert [got[i].text for i in range(150)] == want and want != texts
+
+
 def test_odd_rows_are_returned_whole(spark):
     got = drop_recurring_lines(frame(spark, ODD_ROWS)).collect()
     assert sorted(((r.doc_id, r.text, r.print, r.n) for r in got), key=repr) == sorted(

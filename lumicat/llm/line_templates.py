@@ -54,14 +54,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def parse_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def parse_lines(lines: pa.Array, with_phrases: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line, the hash of its own path through the tree, those with one
     block generalised, and two of its phrases, the smallest and the largest hash.
-    Zero stands for none."""
+    Zero stands for none, also where phrases are not asked for."""
     split = pc.ascii_split_whitespace(lines)
     tokens = split.flatten().dictionary_encode()
     words = tokens.dictionary.cast(pa.binary())
-    value = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+    value = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
     value[pc.match_substring_regex(words, "[0-9]").to_numpy(zero_copy_only=False)] = 1
     ids = tokens.indices.to_numpy()
     real = (pc.binary_length(words).to_numpy() > 0)[ids]
@@ -71,7 +71,8 @@ def parse_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(len(token)) - start[line]
 
     # A stretch of a line is the sum of its tokens, each times a factor of its place.
-    sums = np.append(np.uint64(0), np.cumsum(token * (_mix(place.astype(np.uint64) + np.uint64(1)) | np.uint64(1))))
+    factor = _mix(np.arange(1, n.max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
+    sums = np.append(np.uint64(0), np.cumsum(token * factor[place]))
     whole = sums[start + n] - sums[start] + _mix(n.astype(np.uint64))
     own = np.where(n > 0, _mix(whole), np.uint64(0))
     general = np.zeros((len(lines), BLOCKS), np.uint64)
@@ -81,11 +82,14 @@ def parse_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         general[:, i] = np.where(n >= FEWEST_FOR_WILDCARD, _mix(whole - (sums[high] - sums[low]) + np.uint64(i + 1)), 0)
 
     phrases = np.zeros((len(lines), 2), np.uint64)
-    at = np.flatnonzero(place + PHRASE_WORDS <= n[line])
+    if not with_phrases:
+        return own, general, phrases
+    at = np.flatnonzero(place <= (n - PHRASE_WORDS)[line])
     if len(at):
-        hashes = np.zeros(len(at), np.uint64)
+        hashes = np.zeros(len(token) - PHRASE_WORDS + 1, np.uint64)
         for i in range(PHRASE_WORDS):
-            hashes = _mix(hashes + token[at + i])
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + token[i:i + len(hashes)]
+        hashes = _mix(hashes[at])
         first = np.flatnonzero(np.diff(line[at], prepend=-1))
         phrases[line[at[first]]] = np.stack([np.minimum.reduceat(hashes, first), np.maximum.reduceat(hashes, first)], 1)
     return own, general, phrases
@@ -98,12 +102,12 @@ def line_templates(line: Column) -> Column:
 
     @F.pandas_udf("array<long>")
     def leaves(lines: pd.Series) -> pd.Series:
-        own, general, _ = parse_lines(pa.array(lines.fillna(""), pa.string()))
+        own, general, _ = parse_lines(pa.array(lines.fillna(""), pa.string()), with_phrases=False)
         return pd.Series([row[row != 0] for row in np.column_stack([own, general]).view(np.int64)], dtype=object)
     return leaves(line)
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parsed(batches: Iterator[pa.RecordBatch], with_phrases: bool = True) -> Iterator[pa.RecordBatch]:
     """``parse_lines`` for the texts of rows ``(row, text)``, a few at a time."""
     for batch in batches:
         texts = pc.fill_null(batch["text"], "")
@@ -115,7 +119,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["row"][a:b], *(
                 pa.ListArray.from_arrays(pa.array(ends * (found.size // max(len(found), 1)), pa.int32()),
                                          pa.array(found.reshape(-1).view(np.int64)))
-                for found in parse_lines(lines.flatten()))], ["row", "own", "general", "phrases"])
+                for found in parse_lines(lines.flatten(), with_phrases))], ["row", "own", "general", "phrases"])
 
 
 def _matching(frequent: Proposal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +156,7 @@ def _broadcast_matching(held: Broadcast, batches: Iterator[pa.RecordBatch]) -> I
 def _held_lines(held: Broadcast, texts: pa.Array) -> pa.Array:
     """The numbers of each text's lines with a template that ``held`` holds."""
     batch = pa.RecordBatch.from_arrays([pa.array(np.arange(len(texts))), texts], ["row", "text"])
-    found = [h["row"].to_numpy() << 32 | h["line"].to_numpy() for h in _matching(held.value, _parsed([batch]))]
+    found = [h["row"].to_numpy() << 32 | h["line"].to_numpy() for h in _matching(held.value, _parsed([batch], with_phrases=False))]
     lines = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
     ends = np.searchsorted(lines, np.arange(len(texts) + 1) << 32)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines & 0xFFFFFFFF, pa.int32()))
@@ -160,7 +164,7 @@ def _held_lines(held: Broadcast, texts: pa.Array) -> pa.Array:
 
 def parsed_lines(texts: DataFrame) -> DataFrame:
     """The hashes of ``parse_lines`` for texts ``(row, text)``."""
-    return texts.mapInArrow(_parsed, "row long, own array<long>, general array<long>, phrases array<long>")
+    return texts.mapInArrow(lambda batches: _parsed(batches), "row long, own array<long>, general array<long>, phrases array<long>")
 
 
 def recurring_templates(parsed: DataFrame, least_documents: int) -> DataFrame:

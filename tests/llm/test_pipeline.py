@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline as pipeline
+from lumicat.llm.queries import byte_tokenizer
 from tests.llm.rows import ODD_ROWS, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,6 +41,18 @@ def test_stages_hand_on_whole_documents(spark, tmp_path):
     assert pipeline.run(spark, folder).columns[:2] == ["doc_id", "piece"]
 
 
+def test_packed_tokens_lead_back_to_the_texts(spark, tmp_path):
+    rows = [(i, f"{prose(i, 40 * i)} <|endoftext|> ñ", "en", "s", None) for i in range(60)] + [(60, None, None, None, None)]
+    packed = pipeline.pack_sequences(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    ids = {}
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    tokenizer = Tokenizer.from_file(byte_tokenizer())
+    assert len(packed) > len(rows) and all(found[-1] == 0 for found in ids.values())
+    assert {d: tokenizer.decode(found[:-1], skip_special_tokens=False) for d, found in ids.items()} == {
+        d: text or "" for d, text, *_ in rows}
+
+
 def test_empty_documents(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     empty.write.parquet(f"{tmp_path}/documents.parquet")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumicat.llm.phrases import collocations, frequent_phrases, propose
+from lumicat.llm.phrases import BlockPhrases, collocations, frequent_phrases, propose
 from tests.llm.rows import ODD_ROWS, frame
 
 
@@ -92,3 +92,25 @@ def test_frequent_phrases_report_word_totals(spark):
     docs = spark.createDataFrame([("en", "a b a."), ("de", "c")], "lang string, text string")
     assert {tuple(r) for r in frequent_phrases(docs, least=2).collect()} == {
         ("en", 0, "", 3), ("de", 0, "", 1), ("en", 1, "a", 2)}
+
+
+@pytest.mark.parametrize("text", ["", " ", "\t \t", None])
+def test_blank_texts_have_no_words(text):
+    assert BlockPhrases.of("en", [text], []).counts[0].sum() == 0
+
+
+class Without:
+    """A proposal that holds everything but some hashes."""
+
+    def __init__(self, *hashes):
+        self.hashes = np.array(hashes, np.uint64)
+
+    def holds(self, hashes):
+        return ~np.isin(hashes, self.hashes)
+
+
+def test_three_words_are_counted_once_when_a_proposal_held_their_pairs_but_not_a_word():
+    texts = ["grey heron stood"]
+    first = Without(BlockPhrases.of("en", texts, []).hashes[0][0])
+    passes = [BlockPhrases.of("en", texts, proposals) for proposals in ([first], [first, Without()])]
+    assert [p.counts[2].sum() for p in passes] == [0, 1]

@@ -16,9 +16,10 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lumicat.operators.objects import annotate_objects, filter_media
-from lumicat.session import cut_lineage
+from lumicat.session import cut_lineage, stored
 
 STORE_COLUMNS = ["path", "kind", "link_target", "checksum", "size_bytes", "mtime"]
+OPEN_LINKS_A_PARTITION = 250_000
 
 
 def dedupe_store_entries(store_entries: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
                             F.lit("missing_target"))
                       .when(F.col("k_kind") == "link", F.lit(None).cast("string"))
                       .otherwise(F.col("k_kind")).alias("status")))
-    state = cut_lineage(state)
+    state = stored(state, "links")
     # Ended chains are kept as they are; each round rewrites only open ones.
     ended = [state.filter(F.col("status").isNotNull())]
     open_ = state.filter(F.col("status").isNull())
@@ -114,11 +115,14 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
             lookup = lookup.unionByName(piece)
         b = lookup.select(F.col("path").alias("b_path"), F.col("cur").alias("b_cur"),
                           F.col("hops").alias("b_hops"), F.col("status").alias("b_status"))
-        step = cut_lineage(
+        step = stored(
             open_.join(b, open_["cur"] == b["b_path"], "inner")
             .select("path", F.col("b_cur").alias("cur"),
                     (F.col("hops") + F.col("b_hops")).alias("hops"),
-                    F.col("b_status").alias("status")))
+                    F.col("b_status").alias("status"))
+            # A broadcast join has as many partitions as all rounds before it
+            # together, which would double them with every round.
+            .repartition(1 + pending // OPEN_LINKS_A_PARTITION, "path"), "links")
         ended.append(step.filter(F.col("status").isNotNull()))
         open_ = step.filter(F.col("status").isNull())
         pending = open_.count()
@@ -133,7 +137,7 @@ def _cycle_lengths(cycle_links: DataFrame, n: int) -> DataFrame:
     names it, found by doubling ``min`` along the cycle."""
     state = cycle_links.select("path", F.col("link_target").alias("jump"),
                                F.least("path", "link_target").alias("m"))
-    state = cut_lineage(state)
+    state = stored(state, "links")
     for i in range(_rounds_for(n)):
         b = state.select(F.col("path").alias("b_path"), F.col("jump").alias("b_jump"),
                          F.col("m").alias("b_m"))
@@ -142,7 +146,7 @@ def _cycle_lengths(cycle_links: DataFrame, n: int) -> DataFrame:
         # Each round reads the previous state twice; materializing every third
         # round keeps the plan at most eight copies deep.
         if i % 3 == 2:
-            state = cut_lineage(state)
+            state = stored(state, "links")
     lengths = state.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_len"))
     return state.join(lengths, "m").select("path", "cycle_len")
 

@@ -67,3 +67,11 @@ def test_path_state(spark):
     assert_same(got, [("/f", "file", "/f"), ("/a", "link", "/f"), ("/b", "link", "/f"),
                       ("/d", "dangling", None), ("/x", "dangling", None),
                       ("/missing", "missing", None)])
+
+
+def test_size_estimates_stay_real_over_many_rounds(spark):
+    """Estimates that multiply in every round fill the memory of the driver."""
+    rows = [(f"/{a}{i}", "link", f"/{b}{i}") for i in range(40) for a, b in ("xy", "yx")]
+    chains = follow_links(_store(spark, rows))
+    assert chains._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**60
+    assert {(r.status, r.hops) for r in chains.collect()} == {("loop", 2)}

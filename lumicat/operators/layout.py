@@ -85,10 +85,11 @@ def resolve_destinations(files: DataFrame, store: DataFrame, preferred_dirs: Dat
         (wanted == F.col("canonical_path")).alias("is_current")))
     priority = F.struct((~F.col("is_pref")).alias("a"), (~F.col("is_current")).alias("b"),
                         F.col("checksum").alias("c"))
-    winners = props.groupBy("wanted").agg(F.min_by("checksum", priority).alias("checksum"))
+    # Each choice is stored, as all later ones read it several times.
+    winners = cut_lineage(props.groupBy("wanted").agg(F.min_by("checksum", priority).alias("checksum")))
     assigned = winners.select("checksum", F.col("wanted").alias("canonical_path"))
-    pending = props.join(winners.select("checksum"), "checksum", "left_anti") \
-        .select("checksum", "wanted")
+    pending = cut_lineage(props.join(winners.select("checksum"), "checksum", "left_anti")
+                          .select("checksum", "wanted"))
     for i, width in enumerate(RENAME_WIDTHS):
         cand = pending.withColumn("canonical_path",
                                   with_checksum_tag(F.col("wanted"), F.col("checksum"), width))
@@ -97,8 +98,8 @@ def resolve_destinations(files: DataFrame, store: DataFrame, preferred_dirs: Dat
             break
         repeated = (cand.groupBy("canonical_path").agg(F.count(F.lit(1)).alias("n"))
                     .filter(F.col("n") > 1).select("canonical_path"))
-        free = (cand.join(assigned.select("canonical_path"), "canonical_path", "left_anti")
-                .join(repeated, "canonical_path", "left_anti"))
+        free = cut_lineage(cand.join(assigned.select("canonical_path"), "canonical_path", "left_anti")
+                           .join(repeated, "canonical_path", "left_anti"))
         assigned = assigned.unionByName(free.select("checksum", "canonical_path"))
         pending = pending.join(free.select("checksum"), "checksum", "left_anti")
     return props.select("checksum", "timestamp").join(assigned, "checksum")
@@ -108,8 +109,8 @@ def free_destinations(wanted: DataFrame, taken: DataFrame) -> DataFrame:
     """``(checksum, dst)`` for ``wanted`` (checksum, wanted): the wanted path if no
     path of ``taken`` has it, for the smallest checksum that wants it. The others
     get a checksum tag, widened while the name is still not free."""
-    open_paths = wanted.groupBy("wanted").agg(F.min("checksum").alias("checksum")).join(
-        taken.select(F.col("path").alias("wanted")), "wanted", "left_anti")
+    open_paths = cut_lineage(wanted.groupBy("wanted").agg(F.min("checksum").alias("checksum")).join(
+        taken.select(F.col("path").alias("wanted")), "wanted", "left_anti"))
     placed = open_paths.select("checksum", F.col("wanted").alias("dst"))
     pending = wanted.join(placed, "checksum", "left_anti")
     for width in RENAME_WIDTHS:
@@ -117,7 +118,7 @@ def free_destinations(wanted: DataFrame, taken: DataFrame) -> DataFrame:
         if width != RENAME_WIDTHS[-1]:
             used = taken.select(F.col("path").alias("dst")).unionByName(placed.select("dst")).unionByName(
                 tagged.groupBy("dst").count().filter("count > 1").select("dst"))
-            tagged = tagged.join(used, "dst", "left_anti")
+            tagged = cut_lineage(tagged.join(used, "dst", "left_anti"))
         placed = placed.unionByName(tagged.select("checksum", "dst"))
         pending = pending.join(tagged.select("checksum"), "checksum", "left_anti")
     return placed

@@ -81,6 +81,11 @@ def _rounds_for(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 1))) + 1)
 
 
+def _count_open(open_: DataFrame) -> tuple[int, int]:
+    """How many links are open, and at how many places they have arrived."""
+    return tuple(open_.agg(F.count(F.lit(1)), F.count_distinct("cur")).first())
+
+
 def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
     """Pointer-double every link to the end of its chain.
 
@@ -92,7 +97,9 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
 
     Past its first hop a chain only passes links that point at links, so the
     number of those bounds every chain that ends; after enough doublings to
-    cover it, whatever is still open is a loop.
+    cover it, whatever is still open is a loop. Mostly that shows much earlier.
+    While some chain is open that ends, one ends in every round. Once none
+    does, each round moves links on to fewer places, until all are on cycles.
     """
     k = kinds.select(F.col("path").alias("k_path"), F.col("kind").alias("k_kind"))
     state = (links.join(k, links["link_target"] == k["k_path"], "left")
@@ -106,9 +113,10 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
     # Ended chains are kept as they are; each round rewrites only open ones.
     ended = [state.filter(F.col("status").isNotNull())]
     open_ = state.filter(F.col("status").isNull())
-    pending = open_.count()
+    pending, places = _count_open(open_)
     rounds = _rounds_for(pending + 1)
-    while pending and rounds:
+    settled = False
+    while pending and rounds and not settled:
         rounds -= 1
         lookup = open_
         for piece in ended:
@@ -125,7 +133,9 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
             .repartition(1 + pending // OPEN_LINKS_A_PARTITION, "path"), "links")
         ended.append(step.filter(F.col("status").isNotNull()))
         open_ = step.filter(F.col("status").isNull())
-        pending = open_.count()
+        before = pending, places
+        pending, places = _count_open(open_)
+        settled = (pending, places) == before
     result = open_
     for piece in ended:
         result = result.unionByName(piece)
@@ -135,18 +145,19 @@ def _walk(links: DataFrame, kinds: DataFrame) -> DataFrame:
 def _cycle_lengths(cycle_links: DataFrame, n: int) -> DataFrame:
     """(path, cycle_len) for nodes on cycles: the smallest path of a cycle
     names it, found by doubling ``min`` along the cycle."""
-    state = cycle_links.select("path", F.col("link_target").alias("jump"),
-                               F.least("path", "link_target").alias("m"))
-    state = stored(state, "links")
-    for i in range(_rounds_for(n)):
+    state = stored(cycle_links.select("path", F.col("link_target").alias("jump"),
+                                      F.least("path", "link_target").alias("m")), "cycles")
+    for _ in range(_rounds_for(n)):
         b = state.select(F.col("path").alias("b_path"), F.col("jump").alias("b_jump"),
                          F.col("m").alias("b_m"))
-        state = (state.join(b, state["jump"] == b["b_path"], "inner")
-                 .select("path", F.col("b_jump").alias("jump"), F.least("m", "b_m").alias("m")))
-        # Each round reads the previous state twice; materializing every third
-        # round keeps the plan at most eight copies deep.
-        if i % 3 == 2:
-            state = stored(state, "links")
+        step = stored(state.join(b, state["jump"] == b["b_path"], "inner")
+                      .select("path", F.col("b_jump").alias("jump"), F.least("m", "b_m").alias("m"),
+                              (F.col("b_m") < F.col("m")).alias("lower")), "cycles")
+        state = step.drop("lower")
+        # A name is the smallest of the stretch a jump covers. Stretches laid
+        # end to end make up the cycle, so names that no jump lowers are final.
+        if step.filter("lower").isEmpty():
+            break
     lengths = state.groupBy("m").agg(F.count(F.lit(1)).alias("cycle_len"))
     return state.join(lengths, "m").select("path", "cycle_len")
 

@@ -37,8 +37,8 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
     writing = plan.filter(F.col("action").isin(*WRITING_ACTIONS))
     # Only moves and copies need their source's row; links (often thousands
     # pointing at one canonical copy) skip the join on ``src``.
-    copying = writing.filter(F.col("action").isin("move", "copy")).join(files, "src", "left").withColumn(
-        "src_is_file", F.when(F.col("src_checksum") == F.col("checksum"), F.col("src_is_file")))
+    copying = cut_lineage(writing.filter(F.col("action").isin("move", "copy")).join(files, "src", "left").withColumn(
+        "src_is_file", F.when(F.col("src_checksum") == F.col("checksum"), F.col("src_is_file"))))
     linking = writing.filter(F.col("action").isin("link", "relink")).select(
         *writing.columns, F.lit(None).cast("string").alias("src_checksum"),
         F.lit(None).cast("long").alias("src_size"),
@@ -55,9 +55,10 @@ def apply_plan(store: DataFrame, plan: DataFrame, link_mtime: dt.datetime,
     is_link = F.col("action").isin("link", "relink")
     replaceable = (F.col("stands").isNull() | F.col("held").eqNullSafe(F.col("checksum"))
                    | F.col("leaves").isNotNull())
-    acts = acts.filter(~is_link).unionByName(
+    # Stored because the new and the removed rows both come from it.
+    acts = cut_lineage(acts.filter(~is_link).unionByName(
         acts.filter(is_link).join(standing, "dst", "left").join(leaving, "dst", "left")
-        .filter(replaceable).select(*acts.columns))
+        .filter(replaceable).select(*acts.columns)))
     if link_source:
         back = acts.filter(F.col("action") == "move").select(
             "checksum", (F.col("seq") - 1).alias("seq"), F.lit("link").alias("action"),

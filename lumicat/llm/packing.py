@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer
 from lumicat.llm.common import take_lowest, written
 
 CACHED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 500
+#: Few, because memory that a worker once took stays with it in later jobs.
+TEXTS_AT_ONCE = 64
 
 
 class Encoder:
@@ -38,16 +40,17 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text. Words new to all of them are encoded together."""
-        cut = [self._words(text) for text in texts]
-        new = {word for words in cut for word in words if word not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = {word for words in cut for word in words}
-        at_once = list(new)
-        self.known.update(zip(at_once, self._encode(at_once)))
-        for words in cut:
-            yield b"".join(map(self.known.__getitem__, words))
+        """The ids of each text. Words new to ``TEXTS_AT_ONCE`` texts are encoded together."""
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [self._words(text) for text in texts[i:i + TEXTS_AT_ONCE]]
+            new = {word for words in cut for word in words if word not in self.known}
+            if len(self.known) + len(new) > CACHED_WORDS:
+                self.known.clear()
+                new = {word for words in cut for word in words}
+            at_once = list(new)
+            self.known.update(zip(at_once, self._encode(at_once)))
+            for words in cut:
+                yield b"".join(map(self.known.__getitem__, words))
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -127,9 +130,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(tokenizer_path)
         for batch in batches:
-            texts = [text or "" for text in batch]
-            parts = (texts[i:i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
-            yield pd.Series([pieces_of(ids + end) for part in parts for ids in encoder.ids(part)], dtype=object)
+            found = encoder.ids([text or "" for text in batch])
+            while part := [pieces_of(ids + end) for ids in islice(found, TEXTS_AT_ONCE)]:
+                yield pd.Series(part, dtype=object)
 
     def pieces_of(ids: bytes) -> list[dict]:
         total, start, out = len(ids) // 4, 0, []

@@ -105,6 +105,14 @@ def test_cached_words_give_the_tokenizers_ids():
     assert [ids for text in texts for ids in Encoder(TOKENIZER).ids([text])] == want
 
 
+def test_long_lists_are_encoded_in_small_parts():
+    encoder = Encoder(TOKENIZER)
+    found = encoder.ids([f"word{i}" for i in range(300)])
+    next(found)
+    assert len(encoder.known) <= 64
+    assert len(list(found)) == 299 and len(encoder.known) == 300
+
+
 def test_packed_sequences_give_the_texts_back(spark):
     rows = ODD_ROWS + [(100 + i, prose(i, 5 + 37 * i % 400)) for i in range(120)]
     got = pack_documents(frame(spark, rows), TOKENIZER, capacity=256, keep_ids=True).collect()
